@@ -156,3 +156,68 @@ def block_dois(block: DataFrame) -> DataFrame:
     """Distinct clean DOIs that have an entry in a metadata block table."""
     return (block.select(clean("doi").alias("doi"))
             .where(F.col("doi").isNotNull()).distinct())
+
+
+# Mergeable states ------------------------------------------------------------
+#
+# Every loader above is a fold with ``min`` over structs that carry the
+# precedence, which is associative, commutative and idempotent. The helpers
+# below expose that fold's partial state, so stores and streams can merge a
+# new batch into stored state in any order, any number of times, and still
+# equal a full load.
+
+
+def publication_state(rows: DataFrame) -> DataFrame:
+    """Partial merge state of valid cleaned rows: per id, ``(batch, value)`` per attribute."""
+    aggs = [F.min(F.when(F.col(c).isNotNull(), F.struct("batch", F.col(c).alias("v"))))
+            .alias(c) for c in MERGED_ATTRIBUTES]
+    return rows.groupBy("id").agg(*aggs, F.min("batch").alias("first_batch"))
+
+
+def merge_publication_states(states: DataFrame) -> DataFrame:
+    """Merge several partial states of the same ids into one."""
+    aggs = [F.min(c).alias(c) for c in MERGED_ATTRIBUTES]
+    return states.groupBy("id").agg(*aggs, F.min("first_batch").alias("first_batch"))
+
+
+def publications_from_state(state: DataFrame) -> DataFrame:
+    """Merged records from a publication state."""
+    return state.select("id", *[F.col(c).getField("v").alias(c) for c in MERGED_ATTRIBUTES],
+                        "first_batch")
+
+
+def merge_authorships(rows: DataFrame) -> DataFrame:
+    """Merge authorship rows (any mix of stored and new) per (doi, orcid)."""
+    first = F.min(F.struct("batch", "pos", "given_name", "family_name")).alias("m")
+    return (rows.groupBy("doi", "orcid").agg(first)
+            .select("doi", "orcid", "m.batch", "m.pos", "m.given_name", "m.family_name"))
+
+
+def merge_venue_links(rows: DataFrame) -> DataFrame:
+    """Merge venue identifier links per (doi, venue_id)."""
+    return (rows.groupBy("doi", "venue_id").agg(F.min(F.struct("batch", "pos")).alias("m"))
+            .select("doi", "venue_id", "m.batch", "m.pos"))
+
+
+def merge_reference_lists(lists: DataFrame) -> DataFrame:
+    """Merge reference lists per citing DOI: the sorted union."""
+    return (lists.select("doi", F.explode_outer("cites").alias("c"))
+            .groupBy("doi").agg(F.array_sort(F.collect_set("c")).alias("cites")))
+
+
+def publisher_state(publisher_blocks: DataFrame) -> DataFrame:
+    """Partial state of publisher blocks: per id, the ``(batch, name)`` to keep."""
+    return (publisher_blocks
+            .select(F.coalesce(clean("id"), clean("map_key")).alias("publisher_id"),
+                    clean("name").alias("name"), "batch")
+            .where(F.col("publisher_id").isNotNull())
+            .groupBy("publisher_id")
+            .agg(F.min(F.when(F.col("name").isNotNull(), F.struct("batch", "name"))).alias("n")))
+
+
+def merge_publisher_states(states: DataFrame) -> DataFrame:
+    return states.groupBy("publisher_id").agg(F.min("n").alias("n"))
+
+
+def publishers_from_state(state: DataFrame) -> DataFrame:
+    return state.select("publisher_id", F.col("n").getField("name").alias("name"))

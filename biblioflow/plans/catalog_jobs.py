@@ -12,9 +12,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from biblioflow.catalog import Catalog
-from biblioflow.operators import entities, loading, queries, venues
+from biblioflow.operators import (
+    approx,
+    entities,
+    ids,
+    loading,
+    quality,
+    queries,
+    reports,
+    traversal,
+    venues,
+)
 from biblioflow.session import new_table_path
-from biblioflow.sources.tables import read_table, read_uploads
+from biblioflow.sources.tables import csv_only_uploads, read_table, read_uploads
 
 # Default parameters: a recent year, a prolific author, the largest journal
 # and its publisher, a common event word and a common given-name fragment.
@@ -252,3 +262,92 @@ def publication_venue_records(spark: SparkSession, root: str) -> DataFrame:
 
 def venue_publisher_records(spark: SparkSession, root: str) -> DataFrame:
     return queries.venue_publisher_records(catalog(spark, root))
+
+
+# Reports and curation -----------------------------------------------------------
+
+DEFAULT_BATCH = 6
+DEFAULT_SEED = "doi:10.97007/classic.11"
+DEFAULT_HOPS = 3
+DEFAULT_SEEDS = ("doi:10.97007/classic.0", "doi:10.97007/classic.1")
+
+
+def route_upload_files(spark: SparkSession, root: str) -> DataFrame:
+    """Each uploaded file with its loader (or rejection) and the rows it delivered."""
+    blocks = [read_table(spark, root, t) for t in
+              ("author_blocks", "venue_id_blocks", "reference_blocks", "publisher_blocks")]
+    return quality.route_upload_files(read_table(spark, root, "upload_files"),
+                                      read_table(spark, root, "pub_rows"), blocks)
+
+
+def duplicate_upload_lines(spark: SparkSession, root: str) -> DataFrame:
+    return quality.duplicate_upload_lines(read_table(spark, root, "pub_rows"))
+
+
+def conflicting_attributes(spark: SparkSession, root: str) -> DataFrame:
+    return quality.conflicting_attributes(catalog(spark, root))
+
+
+def new_entities_in_batch(spark: SparkSession, root: str, batch: int = DEFAULT_BATCH) -> DataFrame:
+    return quality.new_entities_in_batch(catalog(spark, root), batch)
+
+
+def assign_surrogate_ids(spark: SparkSession, root: str) -> DataFrame:
+    """Dense stable numbers for every DOI; writes the id map."""
+    return write_table(ids.assign_surrogate_ids(catalog(spark, root)), "surrogate_ids")
+
+
+def authorships(spark: SparkSession, root: str) -> DataFrame:
+    cat = catalog(spark, root)
+    return ids.authorships(cat, ids.assign_surrogate_ids(cat))
+
+
+def venue_authorships(spark: SparkSession, root: str) -> DataFrame:
+    return reports.venue_authorships(catalog(spark, root))
+
+
+def align_metadata(spark: SparkSession, root: str) -> DataFrame:
+    return reports.align_metadata(catalog(spark, root))
+
+
+def entity_counts(spark: SparkSession, root: str) -> DataFrame:
+    return reports.entity_counts(catalog(spark, root))
+
+
+def journal_articles_by_venue(spark: SparkSession, root: str) -> DataFrame:
+    return reports.journal_articles_by_venue(catalog(spark, root))
+
+
+def author_bibliography(spark: SparkSession, root: str) -> DataFrame:
+    return reports.author_bibliography(catalog(spark, root))
+
+
+def venue_report(spark: SparkSession, root: str) -> DataFrame:
+    return reports.venue_report(catalog(spark, root))
+
+
+def multi_publisher_venues(spark: SparkSession, root: str) -> DataFrame:
+    return reports.multi_publisher_venues(catalog(spark, root))
+
+
+def load_csv_only_catalog(spark: SparkSession, root: str) -> DataFrame:
+    """Publication records from the CSV uploads alone, with no metadata blocks."""
+    uploads = csv_only_uploads(spark, read_table(spark, root, "pub_rows"))
+    return entities.publication_entities(Catalog(uploads))
+
+
+def citation_hops(spark: SparkSession, root: str, seed: str = DEFAULT_SEED,
+                  k: int = DEFAULT_HOPS) -> DataFrame:
+    return traversal.citation_hops(catalog(spark, root).citations, seed, k)
+
+
+def citation_closure(spark: SparkSession, root: str, seeds=DEFAULT_SEEDS) -> DataFrame:
+    return traversal.citation_closure(catalog(spark, root).citations, list(seeds))
+
+
+def approx_entity_counts(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_entity_counts(catalog(spark, root))
+
+
+def approx_top_cited(spark: SparkSession, root: str, share: float = 0.001) -> DataFrame:
+    return approx.approx_top_cited(catalog(spark, root), share)
