@@ -63,12 +63,13 @@ def federated_most_cited_publications(edge_sets: list[DataFrame],
         union = edge_sets[0]
         for e in edge_sets[1:]:
             union = union.unionByName(e)
-        return top_with_ties(counts_of(union), "citation_count")
+        return top_with_ties(counts_of(union), "citation_count").select("id", "citation_count")
     if scope == "per_source":
         winners = top_with_ties(counts_of(edge_sets[0]), "citation_count")
         for e in edge_sets[1:]:
             winners = winners.unionByName(top_with_ties(counts_of(e), "citation_count"))
-        return top_with_ties(winners.distinct(), "citation_count")
+        return (top_with_ties(winners.distinct(), "citation_count")
+                .select("id", "citation_count"))
     raise ValueError(f"scope must be 'global' or 'per_source', not {scope!r}")
 
 
@@ -88,12 +89,14 @@ def federated_most_cited_venues(edge_sets: list[DataFrame], venue_of: DataFrame,
         union = edge_sets[0]
         for e in edge_sets[1:]:
             union = union.unionByName(e)
-        return top_with_ties(venue_counts(union), "citation_count")
+        return (top_with_ties(venue_counts(union), "citation_count")
+                .select("venue_key", "citation_count"))
     if scope == "per_source":
         winners = top_with_ties(venue_counts(edge_sets[0]), "citation_count")
         for e in edge_sets[1:]:
             winners = winners.unionByName(top_with_ties(venue_counts(e), "citation_count"))
-        return top_with_ties(winners.distinct(), "citation_count")
+        return (top_with_ties(winners.distinct(), "citation_count")
+                .select("venue_key", "citation_count"))
     raise ValueError(f"scope must be 'global' or 'per_source', not {scope!r}")
 
 

@@ -262,3 +262,252 @@ CITED_PUBLICATIONS_SQL = CATALOG_CTES + f"""
 SELECT c.id AS citing_id, e.* FROM
   (SELECT id, unnest(cites) AS cited FROM publication_entities WHERE publication_year = 2020) c
 JOIN publication_entities e ON e.id = c.cited"""
+
+UPSERTED_PUBLICATIONS_SQL = LOAD_PUBLICATION_RECORDS_SQL
+
+ROUTED_UPLOAD_FILES_SQL = """
+WITH pub AS (SELECT file_id, count(*) AS n FROM pub_rows GROUP BY file_id),
+meta AS (SELECT file_id, count(*) AS n FROM (
+  SELECT file_id FROM author_blocks UNION ALL SELECT file_id FROM venue_id_blocks
+  UNION ALL SELECT file_id FROM reference_blocks UNION ALL SELECT file_id FROM publisher_blocks)
+  GROUP BY file_id)
+SELECT f.file_id, f.path, f.batch,
+       CASE WHEN lower(f.path) LIKE '%.csv' THEN 'publications'
+            WHEN lower(f.path) LIKE '%.json' THEN 'metadata' ELSE 'rejected' END AS kind,
+       CASE WHEN lower(f.path) LIKE '%.csv' THEN coalesce(pub.n, 0)
+            WHEN lower(f.path) LIKE '%.json' THEN coalesce(meta.n, 0) ELSE 0 END AS rows
+FROM upload_files f LEFT JOIN pub USING (file_id) LEFT JOIN meta USING (file_id)"""
+
+DUPLICATE_UPLOAD_LINES_SQL = """
+SELECT id, batch, file_id, count(*) AS copies FROM pub_rows
+GROUP BY id, title, type, publication_year, issue, volume, chapter, publication_venue,
+         venue_type, publisher, event, batch, file_id, received_at
+HAVING count(*) > 1"""
+
+CONFLICTING_ATTRIBUTES_SQL = CATALOG_CTES + f""",
+valued AS (
+  SELECT id, attribute, value FROM (
+    UNPIVOT (SELECT id, {', '.join(f'CAST({a} AS VARCHAR) AS {a}' for a in _ATTRS)}
+             FROM clean_rows WHERE id IS NOT NULL)
+    ON {', '.join(_ATTRS)} INTO NAME attribute VALUE value)),
+kept AS (
+  SELECT id, attribute, value AS kept FROM (
+    UNPIVOT (SELECT id, {', '.join(f'CAST({a} AS VARCHAR) AS {a}' for a in _ATTRS)}
+             FROM publications)
+    ON {', '.join(_ATTRS)} INTO NAME attribute VALUE value))
+SELECT v.id AS doi, v.attribute, list_sort(list(DISTINCT v.value)) AS "values", k.kept
+FROM valued v LEFT JOIN kept k USING (id, attribute)
+GROUP BY v.id, v.attribute, k.kept HAVING count(DISTINCT v.value) >= 2"""
+
+NEW_ENTITIES_IN_BATCH_SQL = CATALOG_CTES + """
+SELECT 'publication' AS kind, id AS key FROM clean_rows WHERE id IS NOT NULL
+GROUP BY id HAVING min(batch) = 6
+UNION ALL
+SELECT 'person', orcid FROM author_entries WHERE orcid IS NOT NULL
+GROUP BY orcid HAVING min(batch) = 6
+UNION ALL
+SELECT 'publisher', publisher_id FROM (
+  SELECT coalesce(""" + _clean("id") + ", " + _clean("map_key") + """) AS publisher_id, batch
+  FROM publisher_blocks) WHERE publisher_id IS NOT NULL
+GROUP BY publisher_id HAVING min(batch) = 6"""
+
+SURROGATE_IDS_SQL = CATALOG_CTES + """
+SELECT id, row_number() OVER (ORDER BY first_batch, id) - 1 AS surrogate_id FROM publications"""
+
+AUTHORSHIPS_SQL = CATALOG_CTES + """,
+numbers AS (SELECT id, row_number() OVER (ORDER BY first_batch, id) - 1 AS surrogate_id
+            FROM publications)
+SELECT a.doi, a.orcid, a.pos, n.surrogate_id FROM authors a JOIN numbers n ON n.id = a.doi"""
+
+VENUE_AUTHORSHIPS_SQL = CATALOG_CTES + """
+SELECT r.venue_key, a.doi, a.orcid, a.pos FROM authors a JOIN resolved r ON r.doi = a.doi"""
+
+ALIGNED_METADATA_SQL = CATALOG_CTES + """
+SELECT coalesce(v.doi, a.doi, c.doi) AS doi, v.venue_ids, a.authors, c.cites
+FROM (SELECT d.doi, coalesce(s.ids, []::VARCHAR[]) AS venue_ids
+      FROM venue_dois d LEFT JOIN id_sets s USING (doi)) v
+FULL JOIN (SELECT d.doi, coalesce(l.authors, []::VARCHAR[]) AS authors
+           FROM author_dois d LEFT JOIN author_lists l USING (doi)) a ON a.doi = v.doi
+FULL JOIN cite_lists c ON c.doi = coalesce(v.doi, a.doi)"""
+
+ENTITY_COUNTS_SQL = CATALOG_CTES + """
+SELECT (SELECT count(*) FROM publication_entities) AS publications,
+       (SELECT count(*) FROM citation_counts WHERE doi NOT IN (
+          SELECT id FROM publications UNION SELECT doi FROM author_dois
+          UNION SELECT doi FROM venue_dois UNION SELECT doi FROM citing_dois)) AS stubs,
+       (SELECT count(*) FROM venue_entities) AS venues,
+       (SELECT count(*) FROM person_entities) AS persons,
+       (SELECT count(*) FROM (SELECT publisher FROM publications WHERE publisher IS NOT NULL
+                              UNION SELECT publisher_id FROM publishers)) AS organizations,
+       (SELECT count(*) FROM authors) AS authorships,
+       (SELECT count(*) FROM edges) AS citations"""
+
+JOURNAL_ARTICLES_BY_VENUE_SQL = CATALOG_CTES + """
+SELECT venue_key, volume, issue, list(id ORDER BY id) AS dois, count(*) AS articles
+FROM publication_entities WHERE type = 'journal-article' AND venue_key IS NOT NULL
+GROUP BY venue_key, volume, issue"""
+
+AUTHOR_BIBLIOGRAPHY_SQL = CATALOG_CTES + """
+SELECT p.id, p.n.g AS given_name, p.n.f AS family_name, list(a.doi ORDER BY a.doi) AS dois,
+       count(*) AS publications, min(r.publication_year) AS first_year,
+       max(r.publication_year) AS last_year
+FROM person_entities p JOIN authors a ON a.orcid = p.id
+LEFT JOIN publications r ON r.id = a.doi
+GROUP BY p.id, p.n.g, p.n.f"""
+
+VENUE_REPORT_SQL = CATALOG_CTES + """,
+vc AS (SELECT r.venue_key, sum(c.citation_count) AS citations
+       FROM citation_counts c JOIN resolved r ON r.doi = c.doi GROUP BY r.venue_key),
+va AS (SELECT r.venue_key, count(DISTINCT a.orcid) AS authors
+       FROM resolved r JOIN authors a ON a.doi = r.doi GROUP BY r.venue_key)
+SELECT r.venue_key, count(*) AS publications,
+       count(*) FILTER (WHERE p.type = 'journal-article') AS journal_articles,
+       coalesce(any_value(va.authors), 0) AS authors,
+       CAST(coalesce(any_value(vc.citations), 0) AS BIGINT) AS citations,
+       min(p.publication_year) AS first_year, max(p.publication_year) AS last_year
+FROM resolved r LEFT JOIN publications p ON p.id = r.doi
+LEFT JOIN va ON va.venue_key = r.venue_key LEFT JOIN vc ON vc.venue_key = r.venue_key
+GROUP BY r.venue_key"""
+
+MULTI_PUBLISHER_VENUES_SQL = CATALOG_CTES + """
+SELECT venue_key, publishers, CAST(len(publishers) AS INTEGER) AS n_publishers
+FROM venue_entities WHERE len(publishers) >= 2"""
+
+CSV_ONLY_CATALOG_SQL = CATALOG_CTES + """
+SELECT id, title, type, publication_year, issue, volume, chapter,
+       'title:' || publication_venue AS venue_key, publication_venue,
+       []::VARCHAR[] AS authors, []::VARCHAR[] AS cites
+FROM publications"""
+
+PUBLICATION_IRIS_SQL = CATALOG_CTES + """
+SELECT id, 'https://graph.invalid/res/publication-' || sha256(id) AS iri
+FROM publication_entities"""
+
+PUBLICATION_VENUE_RECORDS_SQL = CATALOG_CTES + """
+SELECT e.id, CASE WHEN v.venue_key IS NOT NULL THEN struct_pack(
+         venue_key := v.venue_key, ids := v.ids, title := v.title, venue_type := v.venue_type,
+         publishers := v.publishers, event := v.event) END AS venue
+FROM publication_entities e LEFT JOIN venue_entities v ON v.venue_key = e.venue_key"""
+
+VENUE_PUBLISHER_RECORDS_SQL = CATALOG_CTES + """,
+orgs AS (SELECT coalesce(r.id, b.publisher_id) AS id, b.name
+         FROM (SELECT DISTINCT publisher AS id FROM publications WHERE publisher IS NOT NULL) r
+         FULL JOIN publishers b ON b.publisher_id = r.id)
+SELECT v.venue_key,
+       coalesce(list(struct_pack(id := o.id, name := o.name) ORDER BY o.id)
+                FILTER (WHERE o.id IS NOT NULL), []) AS organizations
+FROM venue_entities v LEFT JOIN (SELECT venue_key, unnest(publishers) AS pid
+                                 FROM venue_entities) p ON p.venue_key = v.venue_key
+LEFT JOIN orgs o ON o.id = p.pid
+GROUP BY v.venue_key"""
+
+PUBLICATION_AUTHOR_PEOPLE_SQL = CATALOG_CTES + """
+SELECT e.id, coalesce(list(struct_pack(id := a.orcid, given_name := p.n.g,
+                                       family_name := p.n.f) ORDER BY a.pos, a.orcid)
+                      FILTER (WHERE a.orcid IS NOT NULL), []) AS people
+FROM publication_entities e LEFT JOIN authors a ON a.doi = e.id
+LEFT JOIN person_entities p ON p.id = a.orcid
+GROUP BY e.id"""
+
+CITATION_HOPS_SQL = CATALOG_CTES + """,
+walk AS (
+  WITH RECURSIVE w(doi, hops) AS (
+    SELECT 'doi:10.97007/classic.11', 0
+    UNION
+    SELECT e.cited_doi, w.hops + 1 FROM w JOIN edges e ON e.citing_doi = w.doi
+    WHERE w.hops < 3)
+  SELECT doi, hops FROM w)
+SELECT doi, CAST(min(hops) AS INTEGER) AS hops FROM walk
+WHERE doi <> 'doi:10.97007/classic.11' GROUP BY doi"""
+
+GRAPH_TRIPLE_SET_SQL = "SELECT DISTINCT subject, predicate, object, datatype FROM graph_triples"
+
+_RDF = "http://www.w3.org/1999/02/22-rdf-syntax-ns#type"
+_S = "https://schema.org/"
+
+GRAPH_CTES = f"""
+WITH
+t AS (SELECT DISTINCT * FROM graph_triples),
+typed AS (
+  SELECT subject, CASE object WHEN '{_S}ScholarlyArticle' THEN 'journal-article'
+                              WHEN '{_S}Chapter' THEN 'book-chapter'
+                              ELSE 'proceedings-paper' END AS type
+  FROM t WHERE predicate = '{_RDF}' AND object IN ('{_S}ScholarlyArticle', '{_S}Chapter',
+                                                     'http://purl.org/spar/fabio/ProceedingsPaper')
+),
+lit AS (SELECT subject, replace(predicate, '{_S}', '') AS p, object FROM t
+        WHERE predicate LIKE '{_S}%'),
+dois AS (SELECT DISTINCT y.subject, l.object AS doi FROM typed y
+         JOIN lit l ON l.subject = y.subject AND l.p = 'identifier'),
+graph_records AS (
+  SELECT d.doi AS id,
+    (SELECT min(object) FROM lit WHERE subject IN (SELECT subject FROM dois d2
+       WHERE d2.doi = d.doi) AND p = 'name') AS title,
+    (SELECT min(type) FROM typed WHERE subject IN (SELECT subject FROM dois d2
+       WHERE d2.doi = d.doi)) AS type,
+    (SELECT min(TRY_CAST(object AS INTEGER)) FROM lit WHERE subject IN (SELECT subject
+       FROM dois d2 WHERE d2.doi = d.doi) AND p = 'datePublished') AS publication_year,
+    (SELECT min(object) FROM lit WHERE subject IN (SELECT subject FROM dois d2
+       WHERE d2.doi = d.doi) AND p = 'issueNumber') AS issue,
+    (SELECT min(object) FROM lit WHERE subject IN (SELECT subject FROM dois d2
+       WHERE d2.doi = d.doi) AND p = 'volumeNumber') AS volume,
+    (SELECT min(object) FROM lit WHERE subject IN (SELECT subject FROM dois d2
+       WHERE d2.doi = d.doi) AND p = 'numberedPosition') AS chapter,
+    (SELECT min(n.object) FROM lit v JOIN lit n ON n.subject = v.object AND n.p = 'name'
+       WHERE v.subject IN (SELECT subject FROM dois d2 WHERE d2.doi = d.doi)
+       AND v.p = 'isPartOf') AS publication_venue,
+    coalesce((SELECT list_sort(list(DISTINCT i.object)) FROM lit a JOIN lit i
+       ON i.subject = a.object AND i.p = 'identifier'
+       WHERE a.subject IN (SELECT subject FROM dois d2 WHERE d2.doi = d.doi)
+       AND a.p = 'author'), []::VARCHAR[]) AS authors,
+    coalesce((SELECT list_sort(list(DISTINCT i.object)) FROM lit c JOIN lit i
+       ON i.subject = c.object AND i.p = 'identifier'
+       WHERE c.subject IN (SELECT subject FROM dois d2 WHERE d2.doi = d.doi)
+       AND c.p = 'citation'), []::VARCHAR[]) AS cites
+  FROM (SELECT DISTINCT doi FROM dois) d
+)
+"""
+
+TRIPLES_TO_CATALOG_SQL = GRAPH_CTES + "SELECT * FROM graph_records"
+GRAPH_PUBLICATIONS_IN_YEAR_SQL = GRAPH_CTES + """
+SELECT * FROM graph_records WHERE publication_year = 2020"""
+GRAPH_PUBLICATION_TITLES_SQL = GRAPH_CTES + """
+SELECT y.subject,
+       (SELECT min(object) FROM lit WHERE subject = y.subject AND p = 'identifier') AS doi,
+       (SELECT min(object) FROM lit WHERE subject = y.subject AND p = 'name') AS title
+FROM (SELECT DISTINCT subject FROM typed) y"""
+GRAPH_ENTITY_COUNTS_SQL = GRAPH_CTES + f"""
+SELECT (SELECT count(*) FROM t) AS triples,
+       (SELECT count(DISTINCT subject) FROM typed) AS publications,
+       (SELECT count(DISTINCT subject) FROM t WHERE predicate = '{_RDF}'
+          AND object IN ('{_S}Periodical', '{_S}Book', '{_S}Event')) AS venues,
+       (SELECT count(DISTINCT object) FROM t WHERE predicate = '{_S}author') AS persons,
+       (SELECT count(DISTINCT object) FROM t WHERE predicate = '{_S}publisher') AS publishers,
+       (SELECT count(*) FROM (SELECT DISTINCT subject, object FROM t
+          WHERE predicate = '{_S}citation')) AS citations"""
+
+FEDERATED_MOST_CITED_PUBLICATIONS_SQL = (CATALOG_CTES.rstrip() + "," +
+                                         GRAPH_CTES.replace("WITH", "", 1) + """,
+fed_edges AS (
+  SELECT citing_doi, cited_doi FROM edges
+  UNION SELECT id, unnest(cites) FROM graph_records),
+fed_counts AS (SELECT cited_doi AS id, count(*) AS citation_count FROM fed_edges
+               GROUP BY cited_doi)
+SELECT id, citation_count FROM fed_counts
+WHERE citation_count = (SELECT max(citation_count) FROM fed_counts)""")
+
+FEDERATED_CATALOGS_SQL = (CATALOG_CTES.rstrip() + "," + GRAPH_CTES.replace("WITH", "", 1) + """
+SELECT coalesce(a.id, b.id) AS id, coalesce(a.title, b.title) AS title,
+       coalesce(a.type, b.type) AS type,
+       coalesce(a.publication_year, b.publication_year) AS publication_year,
+       coalesce(a.issue, b.issue) AS issue, coalesce(a.volume, b.volume) AS volume,
+       coalesce(a.chapter, b.chapter) AS chapter,
+       coalesce(a.publication_venue, b.publication_venue) AS publication_venue,
+       list_concat(coalesce(a.authors, []::VARCHAR[]),
+                   list_sort(list_filter(coalesce(b.authors, []::VARCHAR[]),
+                                         lambda x: NOT list_contains(coalesce(a.authors,
+                                                                []::VARCHAR[]), x))))
+         AS authors,
+       list_sort(list_distinct(list_concat(coalesce(a.cites, []::VARCHAR[]),
+                                           coalesce(b.cites, []::VARCHAR[])))) AS cites
+FROM publication_entities a FULL JOIN graph_records b ON a.id = b.id""")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from biblioflow.plans import catalog_jobs as cj
+from biblioflow.plans import graph_jobs as gj
 from biblioflow.plans import reference_sql as ref
 from tests.conftest import data_dir
 from tests.support import assert_same_rows, duckdb_over
@@ -54,6 +55,38 @@ CASES = {
     "publications_without_authors": (cj.publications_without_authors,
                                      ref.PUBLICATIONS_WITHOUT_AUTHORS_SQL),
     "cited_publications": (cj.cited_publications, ref.CITED_PUBLICATIONS_SQL),
+    "route_upload_files": (cj.route_upload_files, ref.ROUTED_UPLOAD_FILES_SQL),
+    "duplicate_upload_lines": (cj.duplicate_upload_lines, ref.DUPLICATE_UPLOAD_LINES_SQL),
+    "conflicting_attributes": (cj.conflicting_attributes, ref.CONFLICTING_ATTRIBUTES_SQL),
+    "new_entities_in_batch": (cj.new_entities_in_batch, ref.NEW_ENTITIES_IN_BATCH_SQL),
+    "assign_surrogate_ids": (cj.assign_surrogate_ids, ref.SURROGATE_IDS_SQL),
+    "authorships": (cj.authorships, ref.AUTHORSHIPS_SQL),
+    "venue_authorships": (cj.venue_authorships, ref.VENUE_AUTHORSHIPS_SQL),
+    "align_metadata": (cj.align_metadata, ref.ALIGNED_METADATA_SQL),
+    "entity_counts": (cj.entity_counts, ref.ENTITY_COUNTS_SQL),
+    "journal_articles_by_venue": (cj.journal_articles_by_venue,
+                                  ref.JOURNAL_ARTICLES_BY_VENUE_SQL),
+    "author_bibliography": (cj.author_bibliography, ref.AUTHOR_BIBLIOGRAPHY_SQL),
+    "venue_report": (cj.venue_report, ref.VENUE_REPORT_SQL),
+    "multi_publisher_venues": (cj.multi_publisher_venues, ref.MULTI_PUBLISHER_VENUES_SQL),
+    "load_csv_only_catalog": (cj.load_csv_only_catalog, ref.CSV_ONLY_CATALOG_SQL),
+    "publication_iris": (gj.publication_iris, ref.PUBLICATION_IRIS_SQL),
+    "publication_venue_records": (cj.publication_venue_records,
+                                  ref.PUBLICATION_VENUE_RECORDS_SQL),
+    "venue_publisher_records": (cj.venue_publisher_records, ref.VENUE_PUBLISHER_RECORDS_SQL),
+    "publication_author_people": (cj.publication_author_people,
+                                  ref.PUBLICATION_AUTHOR_PEOPLE_SQL),
+    "citation_hops": (cj.citation_hops, ref.CITATION_HOPS_SQL),
+    "append_triples_batch": (gj.append_triples_batch, ref.GRAPH_TRIPLE_SET_SQL),
+    "triples_to_catalog": (gj.triples_to_catalog, ref.TRIPLES_TO_CATALOG_SQL),
+    "graph_publications_in_year": (gj.graph_publications_in_year,
+                                   ref.GRAPH_PUBLICATIONS_IN_YEAR_SQL),
+    "graph_publication_titles": (gj.graph_publication_titles, ref.GRAPH_PUBLICATION_TITLES_SQL),
+    "graph_entity_counts": (gj.graph_entity_counts, ref.GRAPH_ENTITY_COUNTS_SQL),
+    "federate_catalogs": (gj.federate_catalogs, ref.FEDERATED_CATALOGS_SQL),
+    "federated_most_cited_publications": (gj.federated_most_cited_publications,
+                                          ref.FEDERATED_MOST_CITED_PUBLICATIONS_SQL),
+    "upsert_catalog_batch": (gj.upsert_catalog_batch, ref.UPSERTED_PUBLICATIONS_SQL),
 }
 
 
