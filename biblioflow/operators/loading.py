@@ -221,3 +221,8 @@ def merge_publisher_states(states: DataFrame) -> DataFrame:
 
 def publishers_from_state(state: DataFrame) -> DataFrame:
     return state.select("publisher_id", F.col("n").getField("name").alias("name"))
+
+
+def quarantine_rows_stream(pub_rows: DataFrame) -> DataFrame:
+    """Rows without an id, as they arrive; repeats are removed when the report is read."""
+    return pub_rows.where(clean("id").isNull())
