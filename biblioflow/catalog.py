@@ -101,8 +101,15 @@ class Catalog:
     # Restriction ------------------------------------------------------
 
     def restrict(self, dois: DataFrame) -> "Catalog":
-        """The catalog of the given DOIs (a DataFrame with a ``doi`` column)."""
-        keys = dois.select("doi")
+        """The catalog of the given DOIs (a DataFrame with a ``doi`` column).
+
+        The distinct keys are computed once and checkpointed to the shared
+        folder: every upload table is semi-joined to them, and without the
+        checkpoint each of those joins would re-run the plan that found
+        them. The key set is as small as the query's answer.
+        """
+        keys = (dois.select("doi").where(F.col("doi").isNotNull()).distinct()
+                .checkpoint(eager=True))
         u = self.uploads
 
         def on(df: DataFrame, column: str) -> DataFrame:

@@ -43,15 +43,13 @@ def approx_entity_counts(cat: "Catalog", rsd: float = DISTINCT_RSD) -> DataFrame
 def _local_heavy(share: float):
     """Per partition: DOIs holding at least ``share`` of that partition's edges."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts: dict[str, int] = {}
-        total = 0
-        for pdf in batches:
-            total += len(pdf)
-            for doi, n in pdf["cited_doi"].value_counts().items():
-                counts[doi] = counts.get(doi, 0) + int(n)
-        bar = share * total
-        yield pd.DataFrame({"doi": [d for d, n in counts.items() if n >= bar and n > 0]},
-                           dtype="object")
+        parts = [pdf["cited_doi"].value_counts() for pdf in batches]
+        if not parts:
+            return
+        counts = pd.concat(parts).groupby(level=0).sum()
+        total = counts.sum()
+        heavy = counts[counts >= share * total].index
+        yield pd.DataFrame({"doi": pd.Series(heavy, dtype="object")})
     return run
 
 

@@ -98,22 +98,30 @@ def load_author_blocks(author_blocks: DataFrame) -> DataFrame:
     """Authorships: one row per (doi, orcid) from the lowest batch listing it.
 
     ``pos`` is the first position of the ORCID in that batch's lists and the
-    names are those of that entry.
+    names are those of that entry. Rows are hash-partitioned by DOI alone,
+    which also satisfies the (doi, orcid) grouping, so per-DOI author lists
+    built on top need no second shuffle. A DOI's rows are bounded by its
+    author lists, so the DOI is not a skewed key.
     """
     first = F.min(F.struct("batch", "pos", "given_name", "family_name")).alias("m")
     return (author_entries(author_blocks)
             .where(F.col("doi").isNotNull() & F.col("orcid").isNotNull())
+            .repartition("doi")
             .groupBy("doi", "orcid").agg(first)
             .select("doi", "orcid", "m.batch", "m.pos", "m.given_name", "m.family_name"))
 
 
 def load_venue_id_blocks(venue_id_blocks: DataFrame) -> DataFrame:
-    """Links from each DOI to each venue identifier, from the lowest batch listing it."""
+    """Links from each DOI to each venue identifier, from the lowest batch listing it.
+
+    Partitioned by DOI alone, so per-DOI identifier sets need no second shuffle.
+    """
     return (venue_id_blocks
             .select(clean("doi").alias("doi"), "batch",
                     F.posexplode("venue_ids").alias("pos", "v"))
             .select("doi", "batch", "pos", clean("v").alias("venue_id"))
             .where(F.col("doi").isNotNull() & F.col("venue_id").isNotNull())
+            .repartition("doi")
             .groupBy("doi", "venue_id").agg(F.min(F.struct("batch", "pos")).alias("m"))
             .select("doi", "venue_id", "m.batch", "m.pos"))
 

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from biblioflow.functions.text import (
     PUBLICATION_TYPES,
     VENUE_TYPES,
+    clean,
     contains_ignoring_case,
 )
 from biblioflow.operators.entities import (
@@ -27,7 +28,8 @@ from biblioflow.operators.entities import (
     publication_entities,
     venue_citation_counts,
 )
-from biblioflow.operators.loading import author_entries
+from biblioflow.operators import loading
+from biblioflow.operators.loading import author_entries, valid_publication_rows
 from biblioflow.operators.venues import fold_venues, venue_assignment, venue_entities
 
 if TYPE_CHECKING:
@@ -56,11 +58,21 @@ def publications_for(cat: "Catalog", dois: DataFrame) -> DataFrame:
     return publication_entities(cat.restrict(dois))
 
 
+def _candidates(cat: "Catalog", column: str, value) -> DataFrame:
+    """DOIs with at least one valid row whose cleaned ``column`` equals ``value``.
+
+    A merged attribute is always one of the DOI's row values, so these are
+    the only DOIs whose merged value can equal ``value``. The filter runs on
+    the scan, before the merge shuffle, which then moves only these DOIs.
+    """
+    return (valid_publication_rows(cat.uploads.pub_rows)
+            .where(F.col(column) == F.lit(value)).select(F.col("id").alias("doi")))
+
+
 def publications_in_year(cat: "Catalog", year: int) -> DataFrame:
     """Publication records of one year, with ordered authors and cited works."""
-    keys = (cat.publications.where(F.col("publication_year") == F.lit(int(year)))
-            .select(F.col("id").alias("doi")))
-    return publications_for(cat, keys)
+    candidates = cat.restrict(_candidates(cat, "publication_year", int(year)))
+    return publication_entities(candidates).where(F.col("publication_year") == int(year))
 
 
 def publications_by_type(cat: "Catalog", type_: str) -> DataFrame:
@@ -68,8 +80,8 @@ def publications_by_type(cat: "Catalog", type_: str) -> DataFrame:
     t = type_.strip().lower()
     if t not in PUBLICATION_TYPES:
         return publication_entities(cat).limit(0)
-    keys = cat.publications.where(F.col("type") == t).select(F.col("id").alias("doi"))
-    return publications_for(cat, keys)
+    return publication_entities(cat.restrict(_candidates(cat, "type", t))).where(
+        F.col("type") == t)
 
 
 def publications_by_venue_type(cat: "Catalog", venue_type: str) -> DataFrame:
@@ -77,7 +89,10 @@ def publications_by_venue_type(cat: "Catalog", venue_type: str) -> DataFrame:
     vt = venue_type.strip().lower()
     if vt not in VENUE_TYPES:
         return cat.publications.limit(0)
-    return cat.publications.where(F.col("venue_type") == vt)
+    candidates = _candidates(cat, "venue_type", vt)
+    records = loading.load_publication_records(
+        cat.uploads.pub_rows.join(candidates, clean("id") == candidates["doi"], "left_semi"))
+    return records.where(F.col("venue_type") == vt)
 
 
 def publications_by_author_id(cat: "Catalog", orcid: str) -> DataFrame:
@@ -89,9 +104,18 @@ def publications_by_author_id(cat: "Catalog", orcid: str) -> DataFrame:
 
 
 def matching_people(cat: "Catalog", text: str) -> DataFrame:
-    """People whose chosen given or family name contains ``text``, ignoring case."""
-    return person_entities(cat).where(
-        contains_ignoring_case("given_name", text) | contains_ignoring_case("family_name", text))
+    """People whose chosen given or family name contains ``text``, ignoring case.
+
+    The chosen spelling is one of the person's entries, so only ORCIDs with
+    some matching entry are merged; the filter runs before the shuffle.
+    """
+    def matches():
+        return (contains_ignoring_case("given_name", text)
+                | contains_ignoring_case("family_name", text))
+
+    candidates = (author_entries(cat.uploads.author_blocks)
+                  .where(F.col("orcid").isNotNull() & matches()).select("orcid"))
+    return people_for(cat, candidates).where(matches())
 
 
 def publications_by_author_name(cat: "Catalog", text: str) -> DataFrame:

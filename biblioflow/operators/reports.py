@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from typing import TYPE_CHECKING
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from biblioflow.functions.text import empty_if_null
 from biblioflow.operators.entities import (
     author_lists,
+    citation_counts,
     citation_stubs,
     organization_entities,
     person_entities,
@@ -133,3 +134,34 @@ def venue_authorships(cat: "Catalog") -> DataFrame:
     """Authorships of works that have a venue, with the venue key."""
     return (cat.authors.join(resolve_venues(cat), "doi")
             .select("venue_key", "doi", "orcid", "pos"))
+
+
+def author_h_index(cat: "Catalog") -> DataFrame:
+    """Per person with authorships: works, citations received and h-index.
+
+    A person's works are first counted per citation count, so the ranking
+    window runs over distinct count values (at most about the square root of
+    the person's citations), never over all works of a prolific author. With
+    ``n`` works at count ``c`` and ``cum`` works at counts ``>= c``, the
+    h-index is the largest ``min(c, cum)``.
+    """
+    counts = citation_counts(cat)
+    works = (cat.authors.select("doi", "orcid").join(counts, "doi", "left")
+             .select("orcid", F.coalesce("citation_count", F.lit(0)).alias("c")))
+    by_count = works.groupBy("orcid", "c").agg(F.count(F.lit(1)).alias("n"))
+    ranked = by_count.withColumn("cum", F.sum("n").over(
+        Window.partitionBy("orcid").orderBy(F.desc("c"))
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    summary = (ranked.groupBy(F.col("orcid").alias("id"))
+               .agg(F.sum("n").alias("works"),
+                    F.sum(F.col("n") * F.col("c")).alias("citations"),
+                    F.max(F.least("c", "cum")).alias("h_index")))
+    return (person_entities(cat).join(summary, "id")
+            .select("id", "given_name", "family_name", "works", "citations",
+                    F.col("h_index").cast("bigint").alias("h_index")))
+
+
+def publications_per_year(cat: "Catalog") -> DataFrame:
+    """Merged publication records per publication year and type (nulls form groups)."""
+    return (cat.publications.groupBy("publication_year", "type")
+            .agg(F.count(F.lit(1)).alias("publications")))

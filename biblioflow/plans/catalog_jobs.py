@@ -351,3 +351,11 @@ def approx_entity_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_top_cited(spark: SparkSession, root: str, share: float = 0.001) -> DataFrame:
     return approx.approx_top_cited(catalog(spark, root), share)
+
+
+def author_h_index(spark: SparkSession, root: str) -> DataFrame:
+    return reports.author_h_index(catalog(spark, root))
+
+
+def publications_per_year(spark: SparkSession, root: str) -> DataFrame:
+    return reports.publications_per_year(catalog(spark, root))

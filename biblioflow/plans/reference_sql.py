@@ -511,3 +511,66 @@ SELECT coalesce(a.id, b.id) AS id, coalesce(a.title, b.title) AS title,
        list_sort(list_distinct(list_concat(coalesce(a.cites, []::VARCHAR[]),
                                            coalesce(b.cites, []::VARCHAR[])))) AS cites
 FROM publication_entities a FULL JOIN graph_records b ON a.id = b.id""")
+
+AUTHOR_H_INDEX_SQL = CATALOG_CTES + """,
+work_counts AS (
+  SELECT a.orcid, coalesce(c.citation_count, 0) AS c,
+         row_number() OVER (PARTITION BY a.orcid
+                            ORDER BY coalesce(c.citation_count, 0) DESC) AS k
+  FROM authors a LEFT JOIN citation_counts c ON c.doi = a.doi)
+SELECT p.id, p.n.g AS given_name, p.n.f AS family_name, count(*) AS works,
+       CAST(sum(w.c) AS BIGINT) AS citations,
+       CAST(max(least(w.c, w.k)) AS BIGINT) AS h_index
+FROM person_entities p JOIN work_counts w ON w.orcid = p.id
+GROUP BY p.id, p.n.g, p.n.f"""
+
+PUBLICATIONS_PER_YEAR_SQL = CATALOG_CTES + """
+SELECT publication_year, type, count(*) AS publications FROM publications
+GROUP BY publication_year, type"""
+
+_BASE = "https://graph.invalid/res/"
+_XS = "http://www.w3.org/2001/XMLSchema#string"
+_XI = "http://www.w3.org/2001/XMLSchema#integer"
+
+CATALOG_TRIPLES_SQL = CATALOG_CTES + f""",
+p AS (SELECT '{_BASE}publication-' || sha256(id) AS s, * FROM publication_entities),
+v AS (SELECT '{_BASE}venue-' || sha256(venue_key) AS s, * FROM venue_entities),
+h AS (SELECT '{_BASE}person-' || sha256(id) AS s, id, n.g AS g, n.f AS f
+      FROM person_entities),
+o AS (SELECT '{_BASE}publisher-' || sha256(id) AS s, id, name FROM (
+        SELECT coalesce(r.id, b.publisher_id) AS id, b.name
+        FROM (SELECT DISTINCT publisher AS id FROM publications
+              WHERE publisher IS NOT NULL) r
+        FULL JOIN publishers b ON b.publisher_id = r.id)),
+all_triples AS (
+  SELECT s, '{_RDF}' AS pr, CASE type WHEN 'journal-article' THEN '{_S}ScholarlyArticle'
+         WHEN 'book-chapter' THEN '{_S}Chapter'
+         WHEN 'proceedings-paper' THEN 'http://purl.org/spar/fabio/ProceedingsPaper' END AS ob,
+         NULL AS dt FROM p
+  UNION ALL SELECT s, '{_S}identifier', id, '{_XS}' FROM p
+  UNION ALL SELECT s, '{_S}name', title, '{_XS}' FROM p
+  UNION ALL SELECT s, '{_S}datePublished', CAST(publication_year AS VARCHAR), '{_XI}' FROM p
+  UNION ALL SELECT s, '{_S}issueNumber', CASE WHEN type = 'journal-article' THEN issue END,
+                   '{_XS}' FROM p
+  UNION ALL SELECT s, '{_S}volumeNumber', CASE WHEN type = 'journal-article' THEN volume END,
+                   '{_XS}' FROM p
+  UNION ALL SELECT s, '{_S}numberedPosition', CASE WHEN type = 'book-chapter' THEN chapter END,
+                   '{_XS}' FROM p
+  UNION ALL SELECT s, '{_S}isPartOf', '{_BASE}venue-' || sha256(venue_key), NULL FROM p
+  UNION ALL SELECT s, '{_S}author', '{_BASE}person-' || sha256(unnest(authors)), NULL FROM p
+  UNION ALL SELECT s, '{_S}citation', '{_BASE}publication-' || sha256(unnest(cites)), NULL
+            FROM p
+  UNION ALL SELECT s, '{_RDF}', CASE venue_type WHEN 'journal' THEN '{_S}Periodical'
+         WHEN 'book' THEN '{_S}Book' WHEN 'proceedings' THEN '{_S}Event' END, NULL FROM v
+  UNION ALL SELECT s, '{_S}identifier', unnest(ids), '{_XS}' FROM v
+  UNION ALL SELECT s, '{_S}name', title, '{_XS}' FROM v
+  UNION ALL SELECT s, '{_S}publisher', '{_BASE}publisher-' || sha256(unnest(publishers)), NULL
+            FROM v
+  UNION ALL SELECT s, '{_S}recordedIn', event, '{_XS}' FROM v
+  UNION ALL SELECT s, '{_S}identifier', id, '{_XS}' FROM h
+  UNION ALL SELECT s, '{_S}givenName', g, '{_XS}' FROM h
+  UNION ALL SELECT s, '{_S}familyName', f, '{_XS}' FROM h
+  UNION ALL SELECT s, '{_S}identifier', id, '{_XS}' FROM o
+  UNION ALL SELECT s, '{_S}name', name, '{_XS}' FROM o)
+SELECT DISTINCT s AS subject, pr AS predicate, ob AS object, dt AS datatype
+FROM all_triples WHERE ob IS NOT NULL"""

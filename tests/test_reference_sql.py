@@ -87,6 +87,9 @@ CASES = {
     "federated_most_cited_publications": (gj.federated_most_cited_publications,
                                           ref.FEDERATED_MOST_CITED_PUBLICATIONS_SQL),
     "upsert_catalog_batch": (gj.upsert_catalog_batch, ref.UPSERTED_PUBLICATIONS_SQL),
+    "author_h_index": (cj.author_h_index, ref.AUTHOR_H_INDEX_SQL),
+    "build_triple_store": (gj.build_triple_store, ref.CATALOG_TRIPLES_SQL),
+    "publications_per_year": (cj.publications_per_year, ref.PUBLICATIONS_PER_YEAR_SQL),
 }
 
 
