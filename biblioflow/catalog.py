@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from biblioflow.functions.text import clean
 from biblioflow.operators import loading
+from biblioflow.session import shared_folder
 from biblioflow.sources.tables import UploadTables
 
 
@@ -108,6 +109,7 @@ class Catalog:
         checkpoint each of those joins would re-run the plan that found
         them. The key set is as small as the query's answer.
         """
+        shared_folder(self.spark)
         keys = (dois.select("doi").where(F.col("doi").isNotNull()).distinct()
                 .checkpoint(eager=True))
         u = self.uploads

@@ -16,6 +16,8 @@ from typing import TYPE_CHECKING
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from biblioflow.session import shared_folder
+
 if TYPE_CHECKING:
     from biblioflow.catalog import Catalog
 
@@ -27,6 +29,7 @@ def dense_numbers(df: DataFrame, order: list[str], start: int = 0,
     ``order`` must be a total order (unique per row).
     """
     spark = df.sparkSession
+    shared_folder(spark)
     parts = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
     ranged = (df.repartitionByRange(parts, *order).sortWithinPartitions(*order)
               .withColumn("_part", F.spark_partition_id())

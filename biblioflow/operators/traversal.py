@@ -16,9 +16,12 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from biblioflow.session import shared_folder
+
 
 def _bfs(edges: DataFrame, seeds: DataFrame, max_hops: int | None) -> DataFrame:
     """``(doi, hops)`` for DOIs reachable from ``seeds`` (column ``doi``), seeds excluded."""
+    shared_folder(edges.sparkSession)
     links = (edges.where(F.col("cited_doi").isNotNull())
              .select(F.col("citing_doi").alias("doi"), F.col("cited_doi").alias("next"))
              .distinct()
