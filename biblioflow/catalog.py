@@ -86,17 +86,32 @@ class Catalog:
 
     @cached_property
     def cited_dois(self) -> DataFrame:
-        """Distinct cited DOIs, from the whole catalog when restricted."""
+        """Distinct cited DOIs.
+
+        In a restricted catalog: those of its DOIs that anything cites. The
+        raw reference lists are scanned whole (any work may cite them) but
+        filtered to the catalog's DOIs before the de-duplicating shuffle.
+        """
         if self._parent is not None:
-            return self._parent.cited_dois.join(self._dois, "doi", "left_semi")
+            cited = (self._parent.uploads.reference_blocks
+                     .select(F.explode("cites").alias("c"))
+                     .select(clean("c").alias("doi")))
+            return cited.join(self._dois, "doi", "left_semi").distinct()
         return self.citations.select(F.col("cited_doi").alias("doi")).distinct()
 
     @cached_property
     def title_by_id_set(self) -> DataFrame:
-        """Smallest venue title among DOIs with the same identifier set ``(ids, set_title)``."""
+        """Smallest venue title among DOIs with the same identifier set ``(ids, set_title)``.
+
+        In a restricted catalog only the identifier sets of its own DOIs are
+        looked up, over the DOIs of the whole catalog that share one of those
+        identifiers; the rest of the catalog is never merged.
+        """
+        from biblioflow.operators.venues import titles_by_id_set, titles_for_sets, venue_id_sets
+
         if self._parent is not None:
-            return self._parent.title_by_id_set
-        from biblioflow.operators.venues import titles_by_id_set
+            wanted = venue_id_sets(self).select("ids").distinct()
+            return titles_for_sets(self._parent, wanted)
         return titles_by_id_set(self)
 
     # Restriction ------------------------------------------------------

@@ -14,7 +14,7 @@ from typing import TYPE_CHECKING
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from biblioflow.functions.text import sorted_distinct
+from biblioflow.functions.text import clean, sorted_distinct
 
 if TYPE_CHECKING:
     from biblioflow.catalog import Catalog
@@ -41,6 +41,25 @@ def titles_by_id_set(cat: "Catalog") -> DataFrame:
             .groupBy("ids").agg(F.min("publication_venue").alias("set_title")))
 
 
+def titles_for_sets(cat: "Catalog", wanted: DataFrame) -> DataFrame:
+    """``titles_by_id_set`` for the identifier sets in ``wanted`` (column ``ids``) only.
+
+    DOIs that list any wanted identifier are found by a filter on the raw
+    identifier lists, before any shuffle; only those DOIs are merged.
+    """
+    wanted_ids = wanted.select(F.explode("ids").alias("venue_id")).distinct()
+    touching = (cat.uploads.venue_id_blocks
+                .select(clean("doi").alias("doi"), F.explode("venue_ids").alias("v"))
+                .select("doi", clean("v").alias("venue_id"))
+                .join(wanted_ids, "venue_id", "left_semi")
+                .select("doi"))
+    sub = cat.restrict(touching)
+    titled = sub.publications.where(F.col("publication_venue").isNotNull()).select(
+        F.col("id").alias("doi"), "publication_venue")
+    return (venue_id_sets(sub).join(wanted, "ids", "left_semi").join(titled, "doi")
+            .groupBy("ids").agg(F.min("publication_venue").alias("set_title")))
+
+
 def venue_assignment(cat: "Catalog") -> DataFrame:
     """Per DOI with a venue: ``doi, venue_key, ids, venue_type, publisher, event``.
 
