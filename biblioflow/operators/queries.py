@@ -21,6 +21,7 @@ from biblioflow.functions.text import (
     contains_ignoring_case,
 )
 from biblioflow.operators.entities import (
+    ENTITY_COLUMNS,
     citation_counts,
     doi_universe,
     organization_entities,
@@ -30,7 +31,13 @@ from biblioflow.operators.entities import (
 )
 from biblioflow.operators import loading
 from biblioflow.operators.loading import author_entries, valid_publication_rows
-from biblioflow.operators.venues import fold_venues, venue_assignment, venue_entities
+from biblioflow.operators.venues import (
+    fold_venues,
+    venue_assignment,
+    venue_catalog,
+    venue_entities,
+    venues_where,
+)
 
 if TYPE_CHECKING:
     from biblioflow.catalog import Catalog
@@ -136,9 +143,9 @@ def most_cited_publications(cat: "Catalog") -> DataFrame:
 
 
 def venue_entities_for(cat: "Catalog", venue_keys: DataFrame) -> DataFrame:
-    """Venue records of the given venue keys only."""
-    assigned = venue_assignment(cat).join(venue_keys.select("venue_key"), "venue_key",
-                                          "left_semi")
+    """Venue records of the given venue keys only, merging only their DOIs."""
+    keys = venue_keys.select("venue_key")
+    assigned = venue_assignment(venue_catalog(cat, keys)).join(keys, "venue_key", "left_semi")
     return fold_venues(assigned)
 
 
@@ -149,9 +156,13 @@ def most_cited_venues(cat: "Catalog") -> DataFrame:
 
 
 def venues_by_publisher(cat: "Catalog", publisher_id: str) -> DataFrame:
-    """Venue records whose publishers include the exact publisher id."""
-    keys = (venue_assignment(cat).where(F.col("publisher") == F.lit(publisher_id))
-            .select("venue_key"))
+    """Venue records whose publishers include the exact publisher id.
+
+    Candidates are the DOIs with a row naming the publisher (a filter on the
+    scan); their venues are then rebuilt from those venues' DOIs only.
+    """
+    named = F.col("publisher") == F.lit(publisher_id)
+    keys = venues_where(cat, _candidates(cat, "publisher", publisher_id), named)
     return venue_entities_for(cat, keys)
 
 
@@ -163,17 +174,31 @@ def _venue_id_matches(venue_id: str, match: str):
     raise ValueError(f"match must be 'exact' or 'contains', not {match!r}")
 
 
+def _raw_id_matches(venue_id: str, match: str):
+    if match == "exact":
+        return F.col("venue_id") == F.lit(venue_id)
+    return F.col("venue_id").contains(F.lit(venue_id))
+
+
 def publications_in_venue(cat: "Catalog", venue_id: str, match: str = "exact") -> DataFrame:
     """Records of any type in the venue(s) having the identifier.
 
     A venue's identifiers are the union of its DOIs' identifiers, so the
-    matching venues are those of DOIs whose own set matches.
+    matching venues are those of DOIs whose own list matches; those DOIs are
+    found by a filter on the raw identifier lists. Only the matching venues'
+    DOIs are then merged and enriched.
     """
-    assigned = venue_assignment(cat)
-    venues = (assigned.where(F.col("ids").isNotNull() & _venue_id_matches(venue_id, match))
-              .select("venue_key").distinct())
-    keys = assigned.join(venues, "venue_key", "left_semi").select("doi")
-    return publications_for(cat, keys)
+    _venue_id_matches(venue_id, match)
+    listing = (cat.uploads.venue_id_blocks
+               .select(clean("doi").alias("doi"), F.explode("venue_ids").alias("v"))
+               .select("doi", clean("v").alias("venue_id"))
+               .where(F.col("doi").isNotNull() & _raw_id_matches(venue_id, match))
+               .select("doi"))
+    keys = venues_where(cat, listing,
+                        F.col("ids").isNotNull() & _venue_id_matches(venue_id, match))
+    members = venue_catalog(cat, keys)
+    return publication_entities(members).join(keys, "venue_key", "left_semi").select(
+        *ENTITY_COLUMNS)
 
 
 def articles_in_journal(cat: "Catalog", *, venue_id: str, match: str = "exact") -> DataFrame:
@@ -194,8 +219,16 @@ def articles_in_issue(cat: "Catalog", *, venue_id: str, volume: str | int,
 
 
 def proceedings_by_event(cat: "Catalog", text: str) -> DataFrame:
-    """Proceedings venues whose event contains ``text``, ignoring case."""
-    return venue_entities(cat).where(
+    """Proceedings venues whose event contains ``text``, ignoring case.
+
+    A venue's event is the smallest event of its DOIs, so a matching venue
+    has a row whose event matches; those rows are found on the scan.
+    """
+    candidates = (valid_publication_rows(cat.uploads.pub_rows)
+                  .where(F.col("event").isNotNull() & contains_ignoring_case("event", text))
+                  .select(F.col("id").alias("doi")))
+    keys = venues_where(cat, candidates, contains_ignoring_case("event", text))
+    return venue_entities_for(cat, keys).where(
         (F.col("venue_type") == "proceedings") & F.col("event").isNotNull()
         & contains_ignoring_case("event", text))
 

@@ -127,3 +127,37 @@ def group_venues_by_ids(cat: "Catalog") -> DataFrame:
     return (venue_id_sets(cat).groupBy("ids")
             .agg(F.array_sort(F.collect_list("doi")).alias("dois"),
                  F.count(F.lit(1)).alias("n_dois")))
+
+
+def venue_catalog(cat: "Catalog", venue_keys: DataFrame) -> "Catalog":
+    """The catalog of every DOI whose venue key is in ``venue_keys``, and maybe a few more.
+
+    A DOI belongs to a title-keyed venue either through its own record, so
+    one of its rows names that title, or through an identifier set shared
+    with such a DOI; a DOI of an ``ids:`` venue lists those identifiers. Both
+    are found by filters on the raw rows, before any shuffle, so only the
+    venues' own DOIs are merged and resolved. Callers keep the rows whose
+    resolved key is wanted.
+    """
+    keys = venue_keys.select("venue_key").distinct()
+    titles = keys.where(F.col("venue_key").startswith(TITLE_PREFIX)).select(
+        title_of_key().alias("title"))
+    listed = keys.where(F.col("venue_key").startswith(IDS_PREFIX)).select(F.explode(F.split(
+        F.substring("venue_key", len(IDS_PREFIX) + 1, 1 << 30), ",")).alias("venue_id"))
+    rows = cat.uploads.pub_rows
+    titled = (rows.select(clean("id").alias("doi"), clean("publication_venue").alias("title"))
+              .where(F.col("doi").isNotNull())
+              .join(titles, "title", "left_semi").select("doi"))
+    shared_ids = (venue_id_sets(cat.restrict(titled))
+                  .select(F.explode("ids").alias("venue_id")).unionByName(listed))
+    sharing = (cat.uploads.venue_id_blocks
+               .select(clean("doi").alias("doi"), F.explode("venue_ids").alias("v"))
+               .select("doi", clean("v").alias("venue_id"))
+               .join(shared_ids, "venue_id", "left_semi").select("doi"))
+    return cat.restrict(titled.unionByName(sharing))
+
+
+def venues_where(cat: "Catalog", candidate_dois: DataFrame, condition) -> DataFrame:
+    """Venue keys of candidate DOIs whose own assignment satisfies ``condition``."""
+    return (venue_assignment(cat.restrict(candidate_dois)).where(condition)
+            .select("venue_key").distinct())
