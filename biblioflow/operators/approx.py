@@ -9,34 +9,51 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from biblioflow.operators.entities import doi_universe
-from biblioflow.operators.loading import author_entries
+from biblioflow.functions.text import clean
 from biblioflow.operators.reports import one_row
 
 if TYPE_CHECKING:
     from biblioflow.catalog import Catalog
 
-# Relative standard deviation of the HyperLogLog++ sketches: 0.5% keeps a
-# 2% error bound four standard deviations away, with 2^16 registers (64 KiB)
-# per sketch.
-DISTINCT_RSD = 0.005
+# log2 of the register count of the HyperLogLog sketches: 2^16 registers give
+# a relative standard deviation of about 1.04 / 256 = 0.4%, so a 2% error
+# bound lies five standard deviations away. A sketch holds at most 32 KiB,
+# whatever the number of keys.
+SKETCH_LG_K = 16
 
 
-def approx_entity_counts(cat: "Catalog", rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_entity_counts(cat: "Catalog", lg_k: int = SKETCH_LG_K) -> DataFrame:
     """Estimated distinct DOIs, ORCIDs, venue identifiers and cited DOIs, in one row.
 
-    Each estimate is a HyperLogLog++ sketch merged across partitions, so no
-    key is shuffled.
+    Each estimate is a HyperLogLog sketch (Spark's DataSketches aggregate)
+    fed straight from the cleaned keys of the upload scans: repeats across
+    batches and tables only land in the same register, so no merge,
+    ``distinct`` or key shuffle runs. Only the bounded sketches of each
+    partition are combined. The sketch is one binary buffer, which keeps the
+    generated aggregation code small at high precision.
     """
-    def est(df: DataFrame, col: str) -> DataFrame:
-        return df.agg(F.approx_count_distinct(col, rsd).cast("double").alias("n"))
+    u = cat.uploads
 
-    orcids = author_entries(cat.uploads.author_blocks).where(F.col("orcid").isNotNull())
+    def keys(df: DataFrame, column) -> DataFrame:
+        return df.select(clean(column).alias("k"))
+
+    def est(df: DataFrame) -> DataFrame:
+        return df.agg(F.hll_sketch_estimate(F.hll_sketch_agg("k", lg_k))
+                      .cast("double").alias("n"))
+
+    cited = u.reference_blocks.select(F.explode("cites").alias("c"))
+    dois = (keys(u.pub_rows, "id")
+            .unionByName(keys(u.author_blocks, "doi"))
+            .unionByName(keys(u.venue_id_blocks, "doi"))
+            .unionByName(keys(u.reference_blocks, "doi"))
+            .unionByName(keys(cited, "c")))
+    orcids = keys(u.author_blocks.select(F.explode("authors").alias("a")), "a.orcid")
+    venue_ids = keys(u.venue_id_blocks.select(F.explode("venue_ids").alias("v")), "v")
     return one_row({
-        "dois": est(doi_universe(cat), "doi"),
-        "orcids": est(orcids, "orcid"),
-        "venue_ids": est(cat.venue_ids, "venue_id"),
-        "cited": est(cat.citations, "cited_doi"),
+        "dois": est(dois),
+        "orcids": est(orcids),
+        "venue_ids": est(venue_ids),
+        "cited": est(keys(cited, "c")),
     })
 
 
