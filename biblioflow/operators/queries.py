@@ -150,9 +150,19 @@ def venue_entities_for(cat: "Catalog", venue_keys: DataFrame) -> DataFrame:
 
 
 def most_cited_venues(cat: "Catalog") -> DataFrame:
-    """Venues tied at the highest count of citations to their works, with that count."""
-    top = top_with_ties(venue_citation_counts(cat), "citation_count")
-    return venue_entities_for(cat, top).join(top, "venue_key")
+    """Venues tied at the highest count of citations to their works, with that count.
+
+    Counting needs every DOI's venue, so the one venue assignment feeds both
+    the counts and the venue records. Venues are few next to works, so every
+    venue record is folded (partial aggregation per venue before the shuffle)
+    and the ranking runs over that one small table, whose two uses in the
+    ranking share their exchanges.
+    """
+    assigned = venue_assignment(cat)
+    counts = (citation_counts(cat).join(assigned.select("doi", "venue_key"), "doi")
+              .groupBy("venue_key").agg(F.sum("citation_count").alias("citation_count")))
+    ranked = fold_venues(assigned).join(counts, "venue_key")
+    return top_with_ties(ranked, "citation_count").select(*ranked.columns)
 
 
 def venues_by_publisher(cat: "Catalog", publisher_id: str) -> DataFrame:
