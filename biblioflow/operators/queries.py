@@ -38,6 +38,7 @@ from biblioflow.operators.venues import (
     venue_entities,
     venues_where,
 )
+from biblioflow.session import shared_folder
 
 if TYPE_CHECKING:
     from biblioflow.catalog import Catalog
@@ -135,9 +136,22 @@ def publications_by_author_name(cat: "Catalog", text: str) -> DataFrame:
     return publications_for(cat, keys)
 
 
+def materialised(cat: "Catalog", df: DataFrame) -> DataFrame:
+    """``df`` written once to the shared folder, for a result used by two branches.
+
+    Without it, each branch would re-run the plan that produced ``df``.
+    """
+    shared_folder(cat.spark)
+    return df.checkpoint(eager=True)
+
+
 def most_cited_publications(cat: "Catalog") -> DataFrame:
-    """Publications tied at the highest incoming citation count, with that count."""
-    top = top_with_ties(citation_counts(cat), "citation_count")
+    """Publications tied at the highest incoming citation count, with that count.
+
+    The ties are written once, so the count over all citation edges runs a
+    single time for both the record lookup and the final join.
+    """
+    top = materialised(cat, top_with_ties(citation_counts(cat), "citation_count"))
     return (publications_for(cat, top.select("doi"))
             .join(top.withColumnRenamed("doi", "id"), "id"))
 
@@ -296,9 +310,14 @@ def publication_author_people(cat: "Catalog") -> DataFrame:
 
 
 def cited_publications(cat: "Catalog", year: int) -> DataFrame:
-    """One citation hop from the works of a year to the full records they cite."""
+    """One citation hop from the works of a year to the full records they cite.
+
+    The hops are written once, so the year's records are built a single time
+    for both the cited-record lookup and the join back to the citing works.
+    """
     citing = publications_in_year(cat, year)
-    hops = citing.select(F.col("id").alias("citing_id"), F.explode("cites").alias("id"))
+    hops = materialised(cat, citing.select(F.col("id").alias("citing_id"),
+                                           F.explode("cites").alias("id")))
     cited = publications_for(cat, hops.select(F.col("id").alias("doi")).distinct())
     return hops.join(cited, "id").select("citing_id", *[c for c in cited.columns])
 
