@@ -148,12 +148,15 @@ def venue_catalog(cat: "Catalog", venue_keys: DataFrame) -> "Catalog":
     titled = (rows.select(clean("id").alias("doi"), clean("publication_venue").alias("title"))
               .where(F.col("doi").isNotNull())
               .join(titles, "title", "left_semi").select("doi"))
-    shared_ids = (venue_id_sets(cat.restrict(titled))
-                  .select(F.explode("ids").alias("venue_id")).unionByName(listed))
-    sharing = (cat.uploads.venue_id_blocks
-               .select(clean("doi").alias("doi"), F.explode("venue_ids").alias("v"))
-               .select("doi", clean("v").alias("venue_id"))
-               .join(shared_ids, "venue_id", "left_semi").select("doi"))
+    links = (cat.uploads.venue_id_blocks
+             .select(clean("doi").alias("doi"), F.explode("venue_ids").alias("v"))
+             .select("doi", clean("v").alias("venue_id"))
+             .where(F.col("doi").isNotNull() & F.col("venue_id").isNotNull()))
+    # A DOI's merged identifier set is the set of its clean raw identifiers,
+    # so the titled DOIs' identifiers come straight from the raw links.
+    shared_ids = (links.join(titled, "doi", "left_semi").select("venue_id")
+                  .unionByName(listed))
+    sharing = links.join(shared_ids, "venue_id", "left_semi").select("doi")
     return cat.restrict(titled.unionByName(sharing))
 
 
