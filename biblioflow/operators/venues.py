@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from biblioflow.functions.text import clean, sorted_distinct
+from biblioflow.session import shared_folder
 
 if TYPE_CHECKING:
     from biblioflow.catalog import Catalog
@@ -161,6 +162,12 @@ def venue_catalog(cat: "Catalog", venue_keys: DataFrame) -> "Catalog":
 
 
 def venues_where(cat: "Catalog", candidate_dois: DataFrame, condition) -> DataFrame:
-    """Venue keys of candidate DOIs whose own assignment satisfies ``condition``."""
+    """Venue keys of candidate DOIs whose own assignment satisfies ``condition``.
+
+    The keys are written once to the shared folder: callers use them both to
+    find the venues' DOIs and to keep the wanted venues, and would otherwise
+    re-run the lookup that found them. There are as many as matching venues.
+    """
+    shared_folder(cat.spark)
     return (venue_assignment(cat.restrict(candidate_dois)).where(condition)
-            .select("venue_key").distinct())
+            .select("venue_key").distinct().checkpoint(eager=True))
