@@ -17,7 +17,9 @@ def data_dir(scale: str) -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[4]", shuffle_partitions=4)
+    # Plans of the whole-catalog graph conversions are large; the default
+    # 1 GiB driver heap leaves little room to serialise their tasks.
+    session = build_session("local[4]", shuffle_partitions=4, spark_driver_memory="4g")
     if not session.conf.get("spark.checkpoint.dir", None):
         session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="biblioflow-test-"))
     session.sparkContext.setLogLevel("ERROR")
