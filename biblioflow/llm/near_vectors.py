@@ -8,6 +8,7 @@ pairs that the bound leaves open are computed in full.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cache
 from hashlib import blake2b
 
 import numpy as np
@@ -28,6 +29,7 @@ DEVIATIONS = 4.5
 BLOCK = 400
 
 
+@cache
 def rotation(dimensions: int, number: int) -> np.ndarray:
     """A random rotation, the same in every task."""
     return np.linalg.qr(np.random.default_rng((dimensions, number)).standard_normal((dimensions, dimensions)))[0]
