@@ -27,8 +27,8 @@ SIMILARITY = 0.8
 #: or more, so they miss all 20 about once in 30,000 times.
 SKETCHES = 20
 SHINGLES_PER_SKETCH = 4
-#: Rounds of comparisons end when one finds no link; this many at most.
-MOST_ROUNDS = 12
+#: Texts of a bucket that the others are compared with in each round after the first.
+HUBS = 8
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -135,16 +135,16 @@ def text_shingles(texts: DataFrame) -> DataFrame:
 
 
 def similar_pairs(pairs: DataFrame, shingles: DataFrame, least: float) -> DataFrame:
-    """The ``pairs`` (a, b) whose texts align with a similarity of ``least`` or more."""
+    """Classes (class_a, class_b) of the ``pairs`` (a, b, class_a, class_b) whose texts align well enough."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep = [aligned_similarity(np.frombuffer(x.as_py(), np.uint64), np.frombuffer(y.as_py(), np.uint64), least) >= least
-                    for x, y in zip(batch.column(2), batch.column(3))]
+                    for x, y in zip(batch.column("of_a"), batch.column("of_b"))]
             yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
 
     for side in ("a", "b"):
         pairs = pairs.join(shingles.select(F.col("content").alias(side), F.col("shingles").alias("of_" + side)), side)
-    return pairs.select("a", "b", "of_a", "of_b").mapInArrow(run, "a string, b string")
+    return pairs.select("class_a", "class_b", "of_a", "of_b").mapInArrow(run, "class_a string, class_b string").distinct()
 
 
 def content_links(texts: DataFrame, least: float) -> DataFrame:
@@ -163,25 +163,30 @@ def content_links(texts: DataFrame, least: float) -> DataFrame:
     shingles = written(text_shingles(texts.join(involved, "content", "left_semi")).groupBy("content")
                        .agg(F.first("shingles").alias("shingles")), "shingles")
     component = involved.withColumn("component", F.col("content"))
-    links = tested = None
-    for turn in range(MOST_ROUNDS):
+    tested, turn = None, 0
+    while True:
+        turns = range(turn, turn + (HUBS if turn else 1))
+        turn = turns.stop
         placed = members.join(component, "content")
-        first = F.min(F.struct(F.xxhash64("content", F.lit(turn)).alias("h"), "content", "component"))
-        hubs = placed.groupBy("sketch", "code").agg(first.alias("hub"), F.min("component").alias("low"), F.max("component").alias("high"))
-        hubs = hubs.where("low != high").select("sketch", "code", "hub.content", "hub.component").toDF("sketch", "code", "hub", "hub_component")
-        pairs = placed.join(hubs, ["sketch", "code"]).where("component != hub_component")
-        pairs = pairs.select(F.least("hub", "content").alias("a"), F.greatest("hub", "content").alias("b")).distinct()
+        choices = [F.min(F.struct(F.xxhash64("content", F.lit(i)).alias("h"), "content", "component")) for i in turns]
+        hubs = placed.groupBy("sketch", "code").agg(F.array_distinct(F.array(*choices)).alias("hubs"),
+                                                    F.min("component").alias("low"), F.max("component").alias("high"))
+        hubs = hubs.where("low != high").select("sketch", "code", F.explode("hubs").alias("hub"))
+        pairs = placed.join(hubs, ["sketch", "code"]).where("component != hub.component")
+        ends = [F.struct(c, k) for c, k in (("content", "component"), ("hub.content", "hub.component"))]
+        pairs = pairs.select(F.least(*ends).alias("x"), F.greatest(*ends).alias("y"))
+        pairs = pairs.select(F.col("x.content").alias("a"), F.col("y.content").alias("b"),
+                             F.col("x.component").alias("class_a"), F.col("y.component").alias("class_b")).distinct()
         if tested is not None:
             pairs = pairs.join(tested, ["a", "b"], "left_anti")
         pairs = written(pairs, "candidates")
         found = written(similar_pairs(pairs, shingles, least), "links")
-        links = found if links is None else links.unionByName(found)
         if found.isEmpty():
-            break
-        tested = pairs if tested is None else tested.unionByName(pairs)
-        linked = connected_components(links).withColumnRenamed("node", "content")
-        component = written(involved.join(linked, "content", "left").select("content", F.coalesce("component", "content").alias("component")), "classes")
-    return component
+            return component
+        tested = pairs.select("a", "b") if tested is None else tested.unionByName(pairs.select("a", "b"))
+        linked = connected_components(found.toDF("a", "b")).toDF("component", "joined")
+        component = written(component.join(linked, "component", "left")
+                            .select("content", F.coalesce("joined", "component").alias("component")), "classes")
 
 
 def group_near_duplicates(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
