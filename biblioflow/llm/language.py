@@ -76,7 +76,7 @@ def by_length(words: list[str], at_once: int = 20_000) -> Iterator[list[int]]:
 def word_scores(words: list[str], numbers: dict[str, int], probability: np.ndarray) -> np.ndarray:
     """Log probability of each word (rows) in each language (columns)."""
     out = np.zeros((len(words), probability.shape[1]))
-    for own in by_length(words):
+    for own in by_length(words) if out.size else ():
         lattice = Lattice(numbers, [words[i] for i in own])
         window = {0: np.ones((len(own), probability.shape[1]))}
         scale = np.zeros((len(own), 1))

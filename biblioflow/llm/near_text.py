@@ -28,7 +28,7 @@ SIMILARITY = 0.8
 SKETCHES = 20
 SHINGLES_PER_SKETCH = 4
 #: Texts of a bucket that the others are compared with in each round after the first.
-HUBS = 8
+HUBS = 3
 
 
 def mix(x: np.ndarray) -> np.ndarray:
