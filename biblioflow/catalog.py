@@ -94,6 +94,7 @@ class Catalog:
         """
         if self._parent is not None:
             cited = (self._parent.uploads.reference_blocks
+                     .where(clean("doi").isNotNull())
                      .select(F.explode("cites").alias("c"))
                      .select(clean("c").alias("doi")))
             return cited.join(self._dois, "doi", "left_semi").distinct()

@@ -143,8 +143,6 @@ def venue_catalog(cat: "Catalog", venue_keys: DataFrame) -> "Catalog":
     keys = venue_keys.select("venue_key").distinct()
     titles = keys.where(F.col("venue_key").startswith(TITLE_PREFIX)).select(
         title_of_key().alias("title"))
-    listed = keys.where(F.col("venue_key").startswith(IDS_PREFIX)).select(F.explode(F.split(
-        F.substring("venue_key", len(IDS_PREFIX) + 1, 1 << 30), ",")).alias("venue_id"))
     rows = cat.uploads.pub_rows
     titled = (rows.select(clean("id").alias("doi"), clean("publication_venue").alias("title"))
               .where(F.col("doi").isNotNull())
@@ -155,10 +153,13 @@ def venue_catalog(cat: "Catalog", venue_keys: DataFrame) -> "Catalog":
              .where(F.col("doi").isNotNull() & F.col("venue_id").isNotNull()))
     # A DOI's merged identifier set is the set of its clean raw identifiers,
     # so the titled DOIs' identifiers come straight from the raw links.
-    shared_ids = (links.join(titled, "doi", "left_semi").select("venue_id")
-                  .unionByName(listed))
+    shared_ids = links.join(titled, "doi", "left_semi").select("venue_id").distinct()
     sharing = links.join(shared_ids, "venue_id", "left_semi").select("doi")
-    return cat.restrict(titled.unionByName(sharing))
+    # Keys are never taken apart: an identifier may hold a comma.
+    by_ids = (links.groupBy("doi").agg(sorted_distinct("venue_id").alias("ids"))
+              .withColumn("venue_key", F.concat(F.lit(IDS_PREFIX), F.array_join("ids", ",")))
+              .join(keys, "venue_key", "left_semi").select("doi"))
+    return cat.restrict(titled.unionByName(sharing).unionByName(by_ids))
 
 
 def venues_where(cat: "Catalog", candidate_dois: DataFrame, condition) -> DataFrame:

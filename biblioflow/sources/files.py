@@ -33,17 +33,29 @@ METADATA_SCHEMA = (
 )
 
 
+# A path that names its file system, such as file:///a.csv or s3a://bucket/a.csv.
+_HAS_SCHEME = "^[A-Za-z][A-Za-z0-9+.-]*:/"
+
+
 def _normalise_path(c):
-    """A file URI or path reduced to a plain absolute path."""
+    """A local file's URI or path as a plain absolute path; other URIs as they are."""
     return F.regexp_replace(F.regexp_replace(c, "^file:", ""), "^/+", "/")
 
 
 def _tag(df: DataFrame, manifest: DataFrame) -> DataFrame:
-    """Attach file_id, batch and received_at from the manifest, by file path."""
+    """Attach file_id, batch and received_at from the manifest, by file path.
+
+    Spark reports paths with escapes such as ``%20``, which are undone first.
+    A row whose file the manifest doesn't list fails the read.
+    """
     files = manifest.select(_normalise_path(F.col("path")).alias("_path"),
-                            "file_id", "batch", "received_at")
-    return (df.withColumn("_path", _normalise_path(F.col("_metadata.file_path")))
-            .join(files, "_path").drop("_path"))
+                            "file_id", "batch", "received_at", F.lit(True).alias("_listed"))
+    read_from = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    missing = F.raise_error(F.concat(F.lit("no manifest row for file "), F.col("_path")))
+    return (df.withColumn("_path", _normalise_path(read_from))
+            .join(files, "_path", "left")
+            .withColumn("file_id", F.when(F.col("_listed"), F.col("file_id")).otherwise(missing))
+            .drop("_path", "_listed"))
 
 
 def read_publications_csv(spark: SparkSession, manifest: DataFrame, paths: list[str]
@@ -103,7 +115,7 @@ def ingest_files(spark: SparkSession, manifest: DataFrame, base_dir: str = "") -
     the file list, one row per file, is brought to the driver.
     """
     resolved = manifest.withColumn(
-        "path", F.when(F.col("path").startswith("/"), F.col("path"))
+        "path", F.when(F.col("path").startswith("/") | F.col("path").rlike(_HAS_SCHEME), F.col("path"))
         .otherwise(F.concat(F.lit(os.path.abspath(base_dir or ".") + "/"), F.col("path"))))
     routed = resolved.withColumn("kind", file_kind()).select("path", "kind").collect()
     csv_paths = [r.path for r in routed if r.kind == "publications"]

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from biblioflow.catalog import Catalog
 from biblioflow.operators import entities, queries
 from biblioflow.operators.quality import route_upload_files
-from biblioflow.sources.files import ingest_files, unsupported_files
+from biblioflow.sources.files import ingest_files, read_publications_csv, unsupported_files
 from biblioflow.sources.tables import csv_only_uploads, empty_table
 
 CSV = '''id,title,type,publication_year,issue,volume,chapter,publication_venue,venue_type,publisher,event
@@ -157,3 +157,32 @@ def test_partial_loads_answer_with_what_is_known(spark, uploads):
     json_only = Catalog(u.with_tables(pub_rows=empty_table(spark, "pub_rows")))
     assert queries.publications_in_year(json_only, 2020).count() == 0
     assert entities.publication_entities(json_only).count() == 5
+
+
+def test_file_names_with_spaces_and_schemes(spark, scratch):
+    names = ["my file.csv", "ré+sumé 100%.csv"]
+    for name in names:
+        with open(os.path.join(scratch, name), "w", encoding="utf-8") as f:
+            f.write(CSV)
+    manifest = spark.createDataFrame(
+        [(1, names[0], 1), (2, f"file://{scratch}/{names[1]}", 1)],
+        "file_id bigint, path string, batch int").withColumn("received_at", F.current_timestamp())
+    loaded = ingest_files(spark, manifest, scratch).pub_rows
+    assert {r.file_id: r["count"] for r in loaded.groupBy("file_id").count().collect()} == {1: 4, 2: 4}
+    with pytest.raises(Exception, match="no manifest row"):
+        read_publications_csv(spark, manifest.where("file_id = 2"), [os.path.join(scratch, names[0])]).collect()
+
+
+def test_venue_identifier_with_a_comma(spark):
+    links = spark.createDataFrame([("doi:10.1/a", ["isbn:1,2"], 1, 1)], "doi string, venue_ids array<string>, batch int, file_id bigint")
+    links = links.withColumn("received_at", F.current_timestamp())
+    cat = Catalog(csv_only_uploads(spark, empty_table(spark, "pub_rows")).with_tables(venue_id_blocks=links))
+    assert ids(queries.publications_in_venue(cat, "isbn:1,2")) == ["doi:10.1/a"]
+
+
+def test_blank_citing_doi_makes_no_publication(spark):
+    cites = spark.createDataFrame([(" ", ["doi:10.1/x"], 1, 1)], "doi string, cites array<string>, batch int, file_id bigint")
+    cites = cites.withColumn("received_at", F.current_timestamp())
+    cat = Catalog(csv_only_uploads(spark, empty_table(spark, "pub_rows")).with_tables(reference_blocks=cites))
+    wanted = spark.createDataFrame([("doi:10.1/x",)], "doi string")
+    assert entities.publication_entities(cat.restrict(wanted)).count() == 0

@@ -134,10 +134,23 @@ def test_catalog_store_resumes_and_ignores_repeats(spark, odd, scratch):
     store = CatalogStore(spark, root)
     for b in batches[:4]:
         store.apply_batch(b, uploads.where_batch(lambda c, b=b: c == b))
-    # A snapshot left by a stopped run, never committed, must not be read.
-    (odd.publications.limit(1).write.parquet(f"{root}/snapshots/batch-999999-stopped"))
+    # A delta left by a stopped run, never committed, must not be read.
+    (odd.publications.limit(1).write.parquet(f"{root}/deltas/batch-999999-stopped"))
     resumed = apply_all_batches(CatalogStore(spark, root), uploads)
     resumed.apply_batch(batches[1], uploads.where_batch(lambda c: c == batches[1]))
     assert [s.batch for s in resumed.committed()] == batches
     assert rows(resumed.publications()) == rows(odd.publications)
     assert rows(resumed.table("authors")) == rows(odd.authors)
+
+
+def test_catalog_store_keeps_late_rows_in_any_order(spark, odd, scratch):
+    uploads = odd.uploads
+    store = CatalogStore(spark, f"{scratch}/store")
+    batches = upload_batches(uploads)
+    even = lambda u: u.with_tables(pub_rows=u.pub_rows.where(F.pmod(F.xxhash64("id"), F.lit(2)) == 0))
+    late = lambda u: u.with_tables(pub_rows=u.pub_rows.where(F.coalesce(F.pmod(F.xxhash64("id"), F.lit(2)) != 0, F.lit(True))))
+    for part in (even, late):
+        for b in reversed(batches):
+            store.apply_batch(b, part(uploads.where_batch(lambda c, b=b: c == b)))
+    assert rows(store.publications()) == rows(odd.publications)
+    assert rows(store.table("authors")) == rows(odd.authors)
