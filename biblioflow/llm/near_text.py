@@ -147,6 +147,28 @@ def similar_pairs(pairs: DataFrame, shingles: DataFrame, least: float) -> DataFr
     return pairs.select("class_a", "class_b", "of_a", "of_b").mapInArrow(run, "class_a string, class_b string").distinct()
 
 
+def joined_classes(component: DataFrame, links: DataFrame) -> DataFrame:
+    """``component`` after two steps of each class towards the first class it is linked to.
+
+    Classes are ordered as the first hubs are, so a group gathers at its hub.
+    """
+    place = lambda c: F.struct(F.xxhash64(c, F.lit(0)).alias("h"), F.col(c).alias("id"))
+    both = links.toDF("a", "b").unionByName(links.toDF("b", "a"))
+    step = both.groupBy("a").agg(F.min(place("b")).alias("first"))
+    step = step.select("a", F.least("first", place("a"))["id"].alias("to"))
+    steps = step.join(step.toDF("to", "joined"), "to").select(F.col("a").alias("component"), "joined")
+    return component.join(steps, "component", "left").select("content", F.coalesce("joined", "component").alias("component"))
+
+
+def settled_classes(component: DataFrame, links: DataFrame) -> DataFrame:
+    """``component`` with all classes united that any of the ``links`` ties together."""
+    for side in ("class_a", "class_b"):
+        links = links.join(component.toDF(side, "of_" + side), side)
+    apart = links.where("of_class_a != of_class_b").select(F.col("of_class_a").alias("a"), F.col("of_class_b").alias("b"))
+    united = connected_components(apart).toDF("component", "joined")
+    return component.join(united, "component", "left").select("content", F.coalesce("joined", "component").alias("component"))
+
+
 def content_links(texts: DataFrame, least: float) -> DataFrame:
     """(content, component) of the texts that have a near duplicate.
 
@@ -154,6 +176,8 @@ def content_links(texts: DataFrame, least: float) -> DataFrame:
     pairs: its texts are compared with one of them, chosen at random. Texts
     that are linked by then count as one, and buckets that still hold several
     are compared again with another choice, until a round finds no link.
+    Between rounds each class only joins the first one it is linked to, which
+    is mostly the hub of them all; what that leaves apart is joined at the end.
     """
     sketches = written(text_sketches(texts).groupBy("content").agg(F.first("codes").alias("codes")), "sketches")
     rows = sketches.select("content", F.posexplode("codes").alias("sketch", "code"))
@@ -163,7 +187,7 @@ def content_links(texts: DataFrame, least: float) -> DataFrame:
     shingles = written(text_shingles(texts.join(involved, "content", "left_semi")).groupBy("content")
                        .agg(F.first("shingles").alias("shingles")), "shingles")
     component = involved.withColumn("component", F.col("content"))
-    tested, turn = None, 0
+    tested, links, turn = None, None, 0
     while True:
         turns = range(turn, turn + (HUBS if turn else 1))
         turn = turns.stop
@@ -182,11 +206,10 @@ def content_links(texts: DataFrame, least: float) -> DataFrame:
         pairs = written(pairs, "candidates")
         found = written(similar_pairs(pairs, shingles, least), "links")
         if found.isEmpty():
-            return component
+            return component if links is None else settled_classes(component, links)
+        links = found if links is None else links.unionByName(found)
         tested = pairs.select("a", "b") if tested is None else tested.unionByName(pairs.select("a", "b"))
-        linked = connected_components(found.toDF("a", "b")).toDF("component", "joined")
-        component = written(component.join(linked, "component", "left")
-                            .select("content", F.coalesce("joined", "component").alias("component")), "classes")
+        component = written(joined_classes(component, found), "classes")
 
 
 def group_near_duplicates(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
