@@ -141,8 +141,4 @@ class Catalog:
             publisher_blocks=u.publisher_blocks,
         )
         root = self._parent if self._parent is not None else self
-        return Catalog(restricted, parent=root, dois=keys)
-
-
-def catalog_from_uploads(uploads: UploadTables) -> Catalog:
-    return Catalog(uploads)
+        return type(self)(restricted, parent=root, dois=keys)

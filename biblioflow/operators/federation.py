@@ -7,17 +7,51 @@ once per cited work, however many sources report the edge.
 
 from __future__ import annotations
 
+from functools import cached_property, reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from biblioflow.catalog import Catalog
 from biblioflow.functions.text import empty_if_null
 from biblioflow.operators.queries import top_with_ties
+from biblioflow.sources.tables import UploadTables
 
 # Scalar columns of a federated publication record.
 FEDERATED_SCALARS = ("title", "type", "publication_year", "issue", "volume", "chapter",
                      "publication_venue")
 
 
+# A federated batch number holds the source's rank above these bits.
+BATCH_BITS = 32
+
+
+class FederatedCatalog(Catalog):
+    """One catalog over the uploads of several sources; see :func:`federate`."""
+
+    sources: tuple[Catalog, ...] = ()
+
+    @cached_property
+    def authors(self) -> DataFrame:
+        """Authorships; those that only a later source has follow the earlier sources'."""
+        rank = F.shiftright("batch", BATCH_BITS)
+        return super().authors.withColumn("pos", F.col("pos") + rank * F.lit(1 << BATCH_BITS))
+
+
+def federate(*catalogs: Catalog) -> FederatedCatalog:
+    """One catalog over any number of sources, for every query that a catalog answers.
+
+    Where sources disagree, the earlier source wins, and within a source the
+    lowest batch. Lists are united.
+    """
+    sources = tuple(s for c in catalogs for s in (c.sources if isinstance(c, FederatedCatalog) else (c,)))
+    ranked = [[df.withColumn("batch", F.col("batch") + F.lit(rank << BATCH_BITS).cast("long"))
+               for df in s.uploads.frames()] for rank, s in enumerate(sources)]
+    out = FederatedCatalog(UploadTables(*(reduce(DataFrame.unionByName, same) for same in zip(*ranked))))
+    out.sources = sources
+    return out
+
+
 def federate_publications(primary: DataFrame, secondary: DataFrame) -> DataFrame:
     """One record per DOI of either source; ``primary`` (rank 0) wins scalar conflicts.
 

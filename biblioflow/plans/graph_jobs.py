@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from biblioflow.catalog import Catalog
 from biblioflow.functions.iris import DEFAULT_BASE, PUBLICATION_CLASSES, RDF_TYPE, SCHEMA
-from biblioflow.operators import entities, federation, graph, venues
-from biblioflow.plans.catalog_jobs import DEFAULT_YEAR, catalog, write_table
+from biblioflow.operators import entities, federation, graph, queries, venues
+from biblioflow.plans.catalog_jobs import DEFAULT_NAME_TEXT, DEFAULT_YEAR, catalog, write_table
 from biblioflow.session import new_table_path
 from biblioflow.sources.catalog_store import CatalogStore, apply_all_batches, upload_batches
+from biblioflow.sources.graph_uploads import graph_uploads
 from biblioflow.sources.tables import read_table, read_uploads
 from biblioflow.sources.triple_store import append_triples, read_triples
 
@@ -104,6 +105,13 @@ def federated_most_cited_venues(spark: SparkSession, root: str,
         [cat.citations, federation.edges_of(graph_records)], venue_of, scope)
 
 
+def federated_publications_by_author_name(spark: SparkSession, root: str,
+                                          text: str = DEFAULT_NAME_TEXT) -> DataFrame:
+    """Works of the upload catalog or the graph export by an author whose name holds ``text``."""
+    both = federation.federate(catalog(spark, root), Catalog(graph_uploads(graph_export(spark, root))))
+    return queries.publications_by_author_name(both, text)
+
+
 def upsert_catalog_batch(spark: SparkSession, root: str) -> DataFrame:
     """Apply batches one at a time to a new stored catalog; returns stored publications."""
     store = CatalogStore(spark, new_table_path(spark, "catalog_store"))
