@@ -29,18 +29,17 @@ def publication_iris(spark: SparkSession, root: str, base: str = DEFAULT_BASE) -
     return graph.publication_iris(catalog(spark, root), base)
 
 
-def append_triples_batch(spark: SparkSession, root: str) -> DataFrame:
-    """Append the graph export to an empty store in batches, one per kind of subject.
+def append_triples_batch(spark: SparkSession, root: str, batches: int = 4) -> DataFrame:
+    """Append the graph export to an empty store in ``batches`` parts, split by subject.
 
-    The first batch is appended a second time at the end, which must add
+    The first part is appended a second time at the end, which must add
     nothing. Returns the stored triples.
     """
     triples = graph_export(spark, root)
-    kind = F.regexp_extract("subject", r"/([a-z]+)-[^/]*$", 1)
-    kinds = [r.k for r in triples.select(kind.alias("k")).distinct().orderBy("k").collect()]
+    part = F.pmod(F.xxhash64("subject"), F.lit(batches))
     path = new_table_path(spark, "triple_store")
-    for k in kinds + kinds[:1]:
-        append_triples(spark, path, triples.where(kind == k))
+    for n in [*range(batches), 0]:
+        append_triples(spark, path, triples.where(part == n))
     return read_triples(spark, path)
 
 
