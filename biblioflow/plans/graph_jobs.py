@@ -12,7 +12,7 @@ from biblioflow.plans.catalog_jobs import DEFAULT_NAME_TEXT, DEFAULT_YEAR, catal
 from biblioflow.session import new_table_path
 from biblioflow.sources.catalog_store import CatalogStore, apply_all_batches, upload_batches
 from biblioflow.sources.graph_uploads import graph_uploads
-from biblioflow.sources.tables import read_table, read_uploads
+from biblioflow.sources.tables import UploadTables, read_table, read_uploads
 from biblioflow.sources.triple_store import append_triples, read_triples
 
 
@@ -119,15 +119,28 @@ def upsert_catalog_batch(spark: SparkSession, root: str) -> DataFrame:
 
 
 def graph_upload_batches(spark: SparkSession, root: str, base: str = DEFAULT_BASE) -> DataFrame:
-    """Load each upload batch into a stored triple store, reusing subjects of known entities.
+    """Load each upload batch into a new triple store; returns the triples after the last one."""
+    path = new_table_path(spark, "graph_store")
+    load_graph_batches(spark, path, read_uploads(spark, root), base)
+    return read_triples(spark, path)
+
 
-    Subjects are minted from entity keys, so an entity seen again in a later
-    batch maps to the same subject; each batch adds only triples the store
-    lacks. Returns the stored triples after the last batch.
+def load_graph_batches(spark: SparkSession, path: str, uploads: UploadTables,
+                       base: str = DEFAULT_BASE) -> None:
+    """Add the uploads to the triple store at ``path``, one batch after another.
+
+    Works that a batch names are described by all that is known of them by
+    then, so identifiers that follow a venue's title reach that venue.
+    Subjects are minted from entity keys, and a stored subject keeps its
+    single values: a work sent again with another title and venue keeps the
+    first ones. A work stored with a venue known only by identifiers stays
+    there when a later batch names a title.
     """
-    uploads = read_uploads(spark, root)
-    path = new_table_path(spark, "graph_store")
     for b in upload_batches(uploads):
-        batch = uploads.where_batch(lambda c, b=b: c == F.lit(b))
-        append_triples(spark, path, graph.catalog_to_triples(Catalog(batch), base))
-    return read_triples(spark, path)
+        batch = Catalog(uploads.where_batch(lambda c, b=b: c == F.lit(b)))
+        known = Catalog(uploads.where_batch(lambda c, b=b: c <= F.lit(b))).restrict(entities.doi_universe(batch))
+        triples = (graph.publication_triples(entities.publication_entities(known), base)
+                   .unionByName(graph.venue_triples(venues.venue_entities(known), base))
+                   .unionByName(graph.person_triples(entities.person_entities(batch), base))
+                   .unionByName(graph.organization_triples(entities.organization_entities(batch), base)))
+        append_triples(spark, path, triples, keep_settled=True)

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 from biblioflow.catalog import Catalog
 from biblioflow.functions.iris import PUBLICATION_CLASSES, RDF_TYPE, SCHEMA
 from biblioflow.operators import federation, graph
+from biblioflow.operators.entities import publication_entities
 from biblioflow.operators.venues import resolve_venues
 from biblioflow.plans import graph_jobs
-from biblioflow.sources.catalog_store import upload_batches
-from biblioflow.sources.tables import read_table, read_uploads
+from biblioflow.sources.tables import csv_only_uploads, empty_table, read_table, read_uploads
+from biblioflow.sources.triple_store import SINGLE_VALUED, read_triples
 from tests.conftest import data_dir
 
 
@@ -101,23 +102,39 @@ def test_federated_venues_match_brute_force(spark):
     assert got == sorted((k, v) for k, v in totals.items() if v == best)
 
 
-def test_graph_batches_reuse_subjects_and_never_repeat(spark):
-    root = data_dir("sf0.001")
-    stored = graph_jobs.graph_upload_batches(spark, root)
+def values_of(triples, kind, predicate):
+    """Sorted (subject, object) of one predicate, for subjects of one kind."""
+    found = triples.where(F.col("subject").contains(f"/{kind}-") & (F.col("predicate") == SCHEMA + predicate))
+    return sorted((r.subject, r.object) for r in found.collect())
+
+
+def test_graph_batches_keep_one_title_and_venue(spark):
+    stored = graph_jobs.graph_upload_batches(spark, data_dir("sf0.001")).cache()
     assert stored.count() == stored.distinct().count()
-    uploads = read_uploads(spark, root)
-    union = None
-    for b in upload_batches(uploads):
-        t = graph.catalog_to_triples(Catalog(uploads.where_batch(lambda c, b=b: c == b)))
-        union = t if union is None else union.unionByName(t)
-    assert sorted(tuple(r) for r in stored.collect()) == sorted(
-        tuple(r) for r in union.distinct().collect())
-    # Publications, people and publishers keep one subject across batches. A
-    # venue's key may change when a later batch names its title, so venues
-    # are left out of this check.
-    kind = F.regexp_extract("subject", r"/([a-z]+)-[^/]*$", 1)
-    ids = (stored.where(F.col("predicate") == SCHEMA + "identifier")
-           .where(kind.isin("publication", "person", "publisher")))
-    per_key = ids.groupBy("object", kind.alias("kind")).agg(
-        F.countDistinct("subject").alias("n"))
-    assert per_key.where("n > 1").count() == 0
+    single = stored.where(F.col("predicate").isin(SINGLE_VALUED))
+    assert single.groupBy("subject", "predicate").count().where("count > 1").count() == 0
+    # Whatever the batches bring, works end with the titles, years and authors of a full load.
+    whole = graph.publication_triples(publication_entities(Catalog(read_uploads(spark, data_dir("sf0.001")))))
+    for predicate in ("identifier", "name", "datePublished", "author", "citation"):
+        assert values_of(stored, "publication", predicate) == values_of(whole, "publication", predicate)
+
+
+def test_work_sent_again_keeps_its_title_and_venue(spark, scratch):
+    # Made-up uploads: one work in three batches, its venue's identifier in the second.
+    rows = spark.createDataFrame(
+        [("doi:10.1/a", "First title", "Journal A", 1), ("doi:10.1/a", "Second title", "Journal B", 3)],
+        "id string, title string, publication_venue string, batch int")
+    links = spark.createDataFrame([("doi:10.1/a", ["issn:1"], 2)], "doi string, venue_ids array<string>, batch int")
+    uploads = csv_only_uploads(spark, empty_table(spark, "pub_rows").unionByName(rows, allowMissingColumns=True))
+    uploads = uploads.with_tables(venue_id_blocks=empty_table(spark, "venue_id_blocks")
+                                  .unionByName(links, allowMissingColumns=True))
+    path = f"{scratch}/triples"
+    graph_jobs.load_graph_batches(spark, path, uploads)
+    stored = read_triples(spark, path)
+    assert [title for _, title in values_of(stored, "publication", "name")] == ["First title"]
+    [(_, venue)] = values_of(stored, "publication", "isPartOf")
+    assert (venue, "Journal A") in values_of(stored, "venue", "name")
+    assert (venue, "issn:1") in values_of(stored, "venue", "identifier")
+    n = stored.count()
+    graph_jobs.load_graph_batches(spark, path, uploads)
+    assert read_triples(spark, path).count() == n
