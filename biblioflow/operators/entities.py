@@ -139,6 +139,11 @@ def citation_stubs(cat: "Catalog") -> DataFrame:
             .select("doi", F.col("citation_count").alias("citing_works")))
 
 
+def with_stubs(publications: DataFrame, stubs: DataFrame) -> DataFrame:
+    """Publication records with one more, empty but for its id, for each of the ``stubs``."""
+    return publications.unionByName(stubs.select(F.col("doi").alias("id")), allowMissingColumns=True)
+
+
 def cited_without_record(cat: "Catalog") -> DataFrame:
     """Cited DOIs without a CSV record, metadata-only works included."""
     return (citation_counts(cat)

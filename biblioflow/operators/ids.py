@@ -13,9 +13,10 @@ from __future__ import annotations
 
 from typing import TYPE_CHECKING
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from biblioflow.operators.loading import valid_publication_rows
 from biblioflow.session import shared_folder
 
 if TYPE_CHECKING:
@@ -69,6 +70,19 @@ def extend_surrogate_ids(stored: DataFrame | None, batch_ids: DataFrame) -> Data
     return dense_numbers(new, ["id"], start=start).select("id", "surrogate_id")
 
 
+def number_batches(spark: SparkSession, path: str, pub_rows: DataFrame, batches: list[int]) -> DataFrame:
+    """Number the DOIs of each batch in turn in the id map stored at ``path``; returns the map.
+
+    Stored numbers never change, whichever batches are loaded again.
+    """
+    rows = valid_publication_rows(pub_rows)
+    spark.createDataFrame([], "id string, surrogate_id bigint").write.mode("append").parquet(path)
+    for batch in batches:
+        new = extend_surrogate_ids(spark.read.parquet(path), rows.where(F.col("batch") == batch))
+        new.write.mode("append").parquet(path)
+    return spark.read.parquet(path)
+
+
 def authorships(cat: "Catalog", surrogate_ids: DataFrame) -> DataFrame:
     """Authorships of DOIs with a surrogate number, carrying that number."""
     return (cat.authors.join(surrogate_ids.withColumnRenamed("id", "doi"), "doi")

@@ -231,6 +231,17 @@ def publishers_from_state(state: DataFrame) -> DataFrame:
     return state.select("publisher_id", F.col("n").getField("name").alias("name"))
 
 
+def person_state(author_blocks: DataFrame) -> DataFrame:
+    """Partial state of people: per ORCID, the ``(batch, given_name, family_name)`` to keep."""
+    named = F.col("given_name").isNotNull() | F.col("family_name").isNotNull()
+    return (author_entries(author_blocks).where(F.col("orcid").isNotNull()).groupBy("orcid")
+            .agg(F.min(F.when(named, F.struct("batch", "given_name", "family_name"))).alias("n")))
+
+
+def merge_person_states(states: DataFrame) -> DataFrame:
+    return states.groupBy("orcid").agg(F.min("n").alias("n"))
+
+
 def quarantine_rows_stream(pub_rows: DataFrame) -> DataFrame:
     """Rows without an id, as they arrive; repeats are removed when the report is read."""
     return pub_rows.where(clean("id").isNull())

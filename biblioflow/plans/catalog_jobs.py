@@ -24,6 +24,7 @@ from biblioflow.operators import (
     venues,
 )
 from biblioflow.session import new_table_path
+from biblioflow.sources.files import unsupported_files
 from biblioflow.sources.tables import csv_only_uploads, read_table, read_uploads
 
 # Default parameters: a recent year, a prolific author, the largest journal
@@ -132,8 +133,11 @@ def reference_lists(spark: SparkSession, root: str) -> DataFrame:
 
 
 def citation_stubs(spark: SparkSession, root: str) -> DataFrame:
-    """Works known only because something cites them; writes them as stubs."""
-    return write_table(entities.citation_stubs(catalog(spark, root)), "stubs")
+    """Works known only because something cites them; writes the publications with these stubs."""
+    cat = catalog(spark, root)
+    stubs = write_table(entities.citation_stubs(cat), "stubs")
+    write_table(entities.with_stubs(cat.publications, stubs), "publications")
+    return stubs
 
 
 def citation_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -273,11 +277,18 @@ DEFAULT_SEEDS = ("doi:10.97007/classic.0", "doi:10.97007/classic.1")
 
 
 def route_upload_files(spark: SparkSession, root: str) -> DataFrame:
-    """Each uploaded file with its loader (or rejection) and the rows it delivered."""
-    blocks = [read_table(spark, root, t) for t in
-              ("author_blocks", "venue_id_blocks", "reference_blocks", "publisher_blocks")]
-    return quality.route_upload_files(read_table(spark, root, "upload_files"),
-                                      read_table(spark, root, "pub_rows"), blocks)
+    """Each uploaded file with its loader (or rejection) and the rows it delivered.
+
+    Writes an error record for each rejected file, and the rows of accepted
+    files as upload tables with a folder for each batch.
+    """
+    files = read_table(spark, root, "upload_files")
+    write_table(unsupported_files(files), "rejected_files")
+    pub_rows, *blocks = read_uploads(spark, root).frames()
+    for df, kind in [(pub_rows, "publications"), *((b, "metadata") for b in blocks)]:
+        (quality.accepted_rows(files, df, kind).write.partitionBy("batch")
+         .parquet(new_table_path(spark, "accepted_" + kind)))
+    return quality.route_upload_files(files, pub_rows, blocks)
 
 
 def duplicate_upload_lines(spark: SparkSession, root: str) -> DataFrame:
@@ -293,8 +304,10 @@ def new_entities_in_batch(spark: SparkSession, root: str, batch: int = DEFAULT_B
 
 
 def assign_surrogate_ids(spark: SparkSession, root: str) -> DataFrame:
-    """Dense stable numbers for every DOI; writes the id map."""
-    return write_table(ids.assign_surrogate_ids(catalog(spark, root)), "surrogate_ids")
+    """Dense stable numbers for every DOI, batch by batch in a stored id map."""
+    pub_rows = read_table(spark, root, "pub_rows")
+    batches = [r.batch for r in pub_rows.select("batch").distinct().orderBy("batch").collect()]
+    return ids.number_batches(spark, new_table_path(spark, "surrogate_ids"), pub_rows, batches)
 
 
 def authorships(spark: SparkSession, root: str) -> DataFrame:

@@ -30,6 +30,10 @@ def rows(df, *cols):
         tuple(r) for r in df.collect())
 
 
+def rows_with_nulls(df):
+    return sorted(map(repr, df.collect()))
+
+
 def test_surrogate_ids_are_dense_and_ordered(odd):
     got = rows(ids.assign_surrogate_ids(odd))
     records = sorted((r.first_batch, r.id) for r in odd.publications.collect())
@@ -37,16 +41,20 @@ def test_surrogate_ids_are_dense_and_ordered(odd):
     assert got == want
 
 
-def test_batch_by_batch_numbering_equals_full_load(spark, odd):
-    valid = loading.valid_publication_rows(odd.uploads.pub_rows)
-    stored = None
-    for b in upload_batches(odd.uploads):
-        batch_ids = valid.where(F.col("batch") == b).select("id")
-        new = ids.extend_surrogate_ids(stored, batch_ids).checkpoint(eager=True)
-        stored = new if stored is None else stored.unionByName(new).checkpoint(eager=True)
-    again = ids.extend_surrogate_ids(stored, valid.where(F.col("batch") == 3).select("id"))
-    assert again.count() == 0
-    assert rows(stored) == rows(ids.assign_surrogate_ids(odd))
+def test_stored_numbers_equal_a_full_load_and_never_change(spark, odd, scratch):
+    path, pub_rows = f"{scratch}/numbers", odd.uploads.pub_rows
+    stored = rows(ids.number_batches(spark, path, pub_rows, upload_batches(odd.uploads)))
+    assert stored == rows(ids.assign_surrogate_ids(odd))
+    # A made-up late row of the first batch gets the next number.
+    late = pub_rows.limit(1).withColumn("id", F.lit("doi:10.1/a-late-one")).withColumn("batch", F.lit(1))
+    again = rows(ids.number_batches(spark, path, pub_rows.unionByName(late), [1]))
+    assert again == sorted([*stored, ("doi:10.1/a-late-one", len(stored))])
+
+
+def test_stubs_join_the_stored_publications(odd):
+    stubs = entities.citation_stubs(odd)
+    every = entities.with_stubs(odd.publications, stubs)
+    assert rows(every, "id") == sorted(rows(odd.publications, "id") + rows(stubs, "doi"))
 
 
 def bfs(edges, seeds, limit=None):
@@ -154,3 +162,15 @@ def test_catalog_store_keeps_late_rows_in_any_order(spark, odd, scratch):
             store.apply_batch(b, part(uploads.where_batch(lambda c, b=b: c == b)))
     assert rows(store.publications()) == rows(odd.publications)
     assert rows(store.table("authors")) == rows(odd.authors)
+
+
+def test_catalog_from_the_store_equals_the_uploads(spark, odd, scratch):
+    store = CatalogStore(spark, f"{scratch}/store")
+    assert store.uploads() is None
+    early = lambda c: c <= 6
+    store.apply_batch(7, odd.uploads.where_batch(lambda c: ~early(c)))
+    store.apply_batch(1, odd.uploads.where_batch(early))
+    stored = Catalog(store.uploads())
+    for table in ("publications", "authors", "venue_ids", "references", "publishers", "author_dois", "venue_id_dois"):
+        assert rows_with_nulls(getattr(stored, table)) == rows_with_nulls(getattr(odd, table)), table
+    assert rows_with_nulls(entities.person_entities(stored)) == rows_with_nulls(entities.person_entities(odd))
