@@ -27,8 +27,8 @@ SIMILARITY = 0.8
 #: or more, so they miss all 20 about once in 30,000 times.
 SKETCHES = 20
 SHINGLES_PER_SKETCH = 4
-#: Texts of a bucket that the others are compared with in each round after the first.
-HUBS = 3
+#: Texts of a bucket that meet in one task at a time.
+BLOCK = 200
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -147,69 +147,141 @@ def similar_pairs(pairs: DataFrame, shingles: DataFrame, least: float) -> DataFr
     return pairs.select("class_a", "class_b", "of_a", "of_b").mapInArrow(run, "class_a string, class_b string").distinct()
 
 
-def joined_classes(component: DataFrame, links: DataFrame) -> DataFrame:
-    """``component`` after two steps of each class towards the first class it is linked to.
+def united_classes(component: DataFrame, links: DataFrame) -> DataFrame:
+    """``component`` with all classes united that any of the ``links`` (class_a, class_b) ties together."""
+    united = connected_components(links.toDF("a", "b")).toDF("component", "joined")
+    return component.join(united, "component", "left").select("content", F.coalesce("joined", "component").alias("component"))
+
 
-    Classes are ordered as the first hubs are, so a group gathers at its hub.
+def class_links(classes: list[str], shingles: list[np.ndarray], first: np.ndarray, second: np.ndarray, least: float) -> list[tuple[str, str]]:
+    """Links that join the classes of similar texts, one of ``first`` and one of ``second`` (places in the lists)."""
+    if len(first) > len(second):
+        first, second = second, first
+    own = np.unique(classes, return_inverse=True)[1]
+    sizes = np.array([len(s) for s in shingles])
+    distinct, at = np.unique(np.concatenate([shingles[j] for j in second]), return_inverse=True)
+    starts = np.cumsum(sizes[second]) - sizes[second]
+    links = []
+    for i in first:
+        if (own[second] == own[i]).all():
+            continue
+        place = np.minimum(np.searchsorted(distinct, shingles[i]), len(distinct) - 1)
+        held = np.zeros(len(distinct), np.int32)
+        held[place[distinct[place] == shingles[i]]] = 1
+        common = np.add.reduceat(held[at], starts)
+        for j in second[common >= least * (sizes[i] + sizes[second] - common)]:
+            if own[i] != own[j] and aligned_similarity(shingles[i], shingles[j], least) >= least:
+                links.append((classes[i], classes[j]))
+                own[own == own[j]] = own[i]
+    return links
+
+
+def compare_blocks(rows: DataFrame, least: float) -> DataFrame:
+    """Links (class_a, class_b) of ``rows`` (meeting, side, component, shingles), sorted by meeting.
+
+    Side 0 meets side 1, and side 2 meets itself.
     """
-    place = lambda c: F.struct(F.xxhash64(c, F.lit(0)).alias("h"), F.col(c).alias("id"))
-    both = links.toDF("a", "b").unionByName(links.toDF("b", "a"))
-    step = both.groupBy("a").agg(F.min(place("b")).alias("first"))
-    step = step.select("a", F.least("first", place("a"))["id"].alias("to"))
-    steps = step.join(step.toDF("to", "joined"), "to").select(F.col("a").alias("component"), "joined")
-    return component.join(steps, "component", "left").select("content", F.coalesce("joined", "component").alias("component"))
-
-
-def settled_classes(component: DataFrame, links: DataFrame) -> DataFrame:
-    """``component`` with all classes united that any of the ``links`` ties together."""
-    for side in ("class_a", "class_b"):
-        links = links.join(component.toDF(side, "of_" + side), side)
-    apart = links.where("of_class_a != of_class_b").select(F.col("of_class_a").alias("a"), F.col("of_class_b").alias("b"))
-    united = connected_components(apart).toDF("component", "joined")
-    return component.join(united, "component", "left").select("content", F.coalesce("joined", "component").alias("component"))
+    def meet(held: list[pa.RecordBatch]) -> pa.RecordBatch:
+        table = pa.Table.from_batches(held)
+        side = table["side"].to_numpy()
+        shingles = [np.frombuffer(s.as_py(), np.uint64) for s in table["shingles"]]
+        first, second = np.flatnonzero(side != 1), np.flatnonzero(side != 0)
+        links = class_links(table["component"].to_pylist(), shingles, first, second, least) if len(first) and len(second) else []
+        return pa.RecordBatch.from_arrays([pa.array([x[i] for x in links], pa.string()) for i in (0, 1)], names=["class_a", "class_b"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[pa.RecordBatch] = []
+        for batch in batches:
+            keys = batch.column(0).to_numpy(zero_copy_only=False)
+            cuts = [0, *(np.flatnonzero(keys[1:] != keys[:-1]) + 1).tolist(), len(keys)]
+            for start, end in zip(cuts, cuts[1:]):
+                if held and held[0].column(0)[0].as_py() != keys[start]:
+                    yield meet(held)
+                    held = []
+                held.append(batch.slice(start, end - start))
+        if held:
+            yield meet(held)
+
+    return rows.mapInArrow(run, "class_a string, class_b string").distinct()
+
+
+def open_buckets(members: DataFrame, component: DataFrame) -> DataFrame:
+    """Texts in the buckets that hold several classes.
+
+    Returns code, content, weight, component, main (size n and component of
+    the bucket's largest class) and others (texts outside that class).
+    """
+    placed = members.join(component, "content")
+    classes = placed.groupBy("code", "component").agg(F.count("*").alias("n"))
+    buckets = classes.groupBy("code").agg(F.max(F.struct("n", "component")).alias("main"), F.sum("n").alias("size"))
+    buckets = buckets.withColumn("others", F.col("size") - F.col("main.n")).where("others > 0").drop("size")
+    return placed.join(buckets, "code")
+
+
+def hub_pairs(placed: DataFrame) -> DataFrame:
+    """Pairs (a, b, class_a, class_b) of each open bucket's hub and its texts of other classes.
+
+    The hub is the text that shares its codes with the most texts, as the
+    original of many copies does. Once the bucket has a class of several
+    texts, the hub is one outside of it.
+    """
+    free = placed.where("main.n = 1 or component != main.component")
+    hubs = free.groupBy("code").agg(F.max(F.struct("weight", "content", "component")).alias("hub"))
+    pairs = placed.join(hubs, "code").where("component != hub.component")
+    ends = [F.struct(c, k) for c, k in (("content", "component"), ("hub.content", "hub.component"))]
+    pairs = pairs.select(F.least(*ends).alias("x"), F.greatest(*ends).alias("y"))
+    return pairs.select(F.col("x.content").alias("a"), F.col("y.content").alias("b"),
+                        F.col("x.component").alias("class_a"), F.col("y.component").alias("class_b")).distinct()
+
+
+def block_rows(placed: DataFrame, shingles: DataFrame) -> DataFrame:
+    """Rows for ``compare_blocks`` in which all texts of an open bucket meet that may differ in class.
+
+    The largest class is in blocks of its own, which only meet the others'
+    blocks, so the work grows with the pairs that are still open.
+    """
+    others, main = F.ceil(F.col("others") / BLOCK).cast("int"), F.ceil(F.col("main.n") / BLOCK).cast("int")
+    inside = F.col("component") == F.col("main.component")
+    own = F.when(inside, others + F.pmod(F.xxhash64("content"), main)).otherwise(F.pmod(F.xxhash64("content"), others)).cast("int")
+    met = F.explode(F.sequence(F.lit(0), F.when(inside, others).otherwise(others + main) - 1))
+    rows = placed.select("code", "content", "component", own.alias("own"), met.alias("other"))
+    side = F.when(F.col("own") == F.col("other"), 2).otherwise((F.col("own") > F.col("other")).cast("int"))
+    meeting = F.xxhash64("code", F.least("own", "other"), F.greatest("own", "other"))
+    rows = rows.select(meeting.alias("meeting"), side.alias("side"), "component", "content").join(shingles, "content").drop("content")
+    parts = int(placed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(parts, "meeting").sortWithinPartitions("meeting")
 
 
 def content_links(texts: DataFrame, least: float) -> DataFrame:
     """(content, component) of the texts that have a near duplicate.
 
-    Texts with a common code meet in a bucket. No bucket is expanded into
-    pairs: its texts are compared with one of them, chosen at random. Texts
-    that are linked by then count as one, and buckets that still hold several
-    are compared again with another choice, until a round finds no link.
-    Between rounds each class only joins the first one it is linked to, which
-    is mostly the hub of them all; what that leaves apart is joined at the end.
+    Texts with a common code meet in a bucket. First its texts are compared
+    with one of them, the hub, and linked texts count as one class, which
+    settles most of a large group without its pairs. This is repeated while it
+    finds links and some bucket has many texts outside its largest class. Then
+    all texts that share a bucket and are still in different classes are
+    compared, block by block.
     """
     sketches = written(text_sketches(texts).groupBy("content").agg(F.first("codes").alias("codes")), "sketches")
-    rows = sketches.select("content", F.posexplode("codes").alias("sketch", "code"))
-    shared = rows.groupBy("sketch", "code").agg(F.count("*").alias("n")).where("n > 1").drop("n")
-    members = written(rows.join(shared, ["sketch", "code"]), "buckets")
-    involved = members.select("content").distinct()
+    rows = sketches.select("content", F.explode("codes").alias("code"))
+    shared = rows.groupBy("code").agg(F.count("*").alias("n")).where("n > 1")
+    members = written(rows.join(shared, "code"), "buckets")
+    weights = members.groupBy("content").agg(F.sum("n").alias("weight"))
+    members = written(members.drop("n").join(weights, "content"), "members")
+    involved = weights.select("content")
     shingles = written(text_shingles(texts.join(involved, "content", "left_semi")).groupBy("content")
                        .agg(F.first("shingles").alias("shingles")), "shingles")
     component = involved.withColumn("component", F.col("content"))
-    tested, links, turn = None, None, 0
+    placed = written(open_buckets(members, component), "open-buckets")
     while True:
-        turns = range(turn, turn + (HUBS if turn else 1))
-        turn = turns.stop
-        placed = members.join(component, "content")
-        choices = [F.min(F.struct(F.xxhash64("content", F.lit(i)).alias("h"), "content", "component")) for i in turns]
-        hubs = placed.groupBy("sketch", "code").agg(F.array_distinct(F.array(*choices)).alias("hubs"),
-                                                    F.min("component").alias("low"), F.max("component").alias("high"))
-        hubs = hubs.where("low != high").select("sketch", "code", F.explode("hubs").alias("hub"))
-        pairs = placed.join(hubs, ["sketch", "code"]).where("component != hub.component")
-        ends = [F.struct(c, k) for c, k in (("content", "component"), ("hub.content", "hub.component"))]
-        pairs = pairs.select(F.least(*ends).alias("x"), F.greatest(*ends).alias("y"))
-        pairs = pairs.select(F.col("x.content").alias("a"), F.col("y.content").alias("b"),
-                             F.col("x.component").alias("class_a"), F.col("y.component").alias("class_b")).distinct()
-        if tested is not None:
-            pairs = pairs.join(tested, ["a", "b"], "left_anti")
-        pairs = written(pairs, "candidates")
-        found = written(similar_pairs(pairs, shingles, least), "links")
+        found = written(similar_pairs(hub_pairs(placed), shingles, least), "links")
         if found.isEmpty():
-            return component if links is None else settled_classes(component, links)
-        links = found if links is None else links.unionByName(found)
-        tested = pairs.select("a", "b") if tested is None else tested.unionByName(pairs.select("a", "b"))
-        component = written(joined_classes(component, found), "classes")
+            break
+        component = written(united_classes(component, found), "classes")
+        placed = written(open_buckets(members, component), "open-buckets")
+        if placed.where(F.col("others") > BLOCK).isEmpty():
+            break
+    return united_classes(component, written(compare_blocks(block_rows(placed, shingles), least), "links"))
 
 
 def group_near_duplicates(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:

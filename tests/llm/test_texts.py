@@ -158,6 +158,31 @@ def test_near_duplicates_match_pairwise_comparison(spark, odd):
     assert drop_near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_separately_edited_copies_stay_with_their_original(spark):
+    # Made-up copies: each is similar to the original, but hardly any two are to each other.
+    original = prose(7, 300).split()
+    rows = [(0, " ".join(original))]
+    for copy in range(1, 1001):
+        words = list(original)
+        for place in random.Random(copy).sample(range(5, 295, 10), 5):
+            words[place] = f"edit{copy}"
+        rows.append((copy, " ".join(words)))
+    got = group_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert len(got) == 1001 and {r["class_id"] for r in got} == {0}
+
+
+def test_every_pair_of_a_bucket_is_compared(spark):
+    # Made-up chains: neighbours are similar, the ends are not.
+    rows = []
+    for chain in range(3):
+        words = prose(50 + chain, 200).split()
+        for step in range(60):
+            words[step * 37 % 200] = words[(step * 37 + 90) % 200] = f"step{step}"
+            rows.append((len(rows), " ".join(words)))
+    got = group_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r["doc_id"]: r["class_id"] for r in got} == {i: i // 60 * 60 for i in range(180)}
+
+
 def test_languages_of_unseen_texts(spark, odd):
     # Made-up sentences from common words of two languages.
     common = {"en": "the and with house water they have been under this".split(), "de": "der und mit haus wasser sie haben gewesen unter dieses".split()}
