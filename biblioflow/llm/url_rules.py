@@ -45,12 +45,36 @@ def matching_rule(host: Column, path: Column, rules: list[tuple[str, str, str]])
     return F.array_max(F.array(*fits)) if fits else F.lit(None).cast("struct<length:int,allows:boolean,rule:string,verdict:string>")
 
 
+def resolved_url(target: Column, url: Column) -> Column:
+    """The address that the link ``target`` means on the page ``url``.
+
+    Null if the target is empty or of a kind without ``://``, such as
+    ``mailto:``, or if it is relative and the page has no full address.
+    """
+    site = F.regexp_extract(url, r"(?s)^.*?://[^/?#]*", 0)
+    folder = F.regexp_extract(url_path(url), r"(?s)^.*/", 0)
+    path = F.regexp_extract(target, r"(?s)^[^?#]*", 0)
+    path = F.when(path.startswith("/"), path).otherwise(F.concat(F.when(folder == "", "/").otherwise(folder), path))
+    steps = F.split(F.regexp_replace(path, r"/(\.\.?)$", "/$1/"), "/")
+    up = lambda done: F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(1)))
+    steps = F.aggregate(steps, F.array().cast("array<string>"), lambda done, step: F.when(step == ".", done)
+                        .when(step == "..", up(done)).otherwise(F.concat(done, F.array(step))))
+    behind = F.regexp_extract(target, r"(?s)[?#].*$", 0)
+    return (F.when(target == "", None).when(target.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*://"), target)
+            .when(target.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*:") | (site == ""), None)
+            .when(target.startswith("//"), F.concat(F.regexp_extract(url, r"(?s)^.*?:", 0), target))
+            .when(target.startswith("?"), F.concat(F.regexp_extract(url, r"(?s)^[^?#]*", 0), target))
+            .when(target.startswith("#"), F.concat(F.regexp_extract(url, r"(?s)^[^#]*", 0), target))
+            .otherwise(F.concat(site, F.array_join(steps, "/"), behind)))
+
+
 def alias_links(pages: DataFrame) -> DataFrame:
-    """(a, b): each page's url and the absolute one it names as canonical or redirects to."""
+    """(a, b): each page's url and the full one it names as canonical or redirects to."""
     target = lambda tag, url: F.regexp_extract(F.regexp_extract("html", tag, 0), url, 1)
     named = F.explode(F.array(target(_CANONICAL_TAG, _HREF), target(_REFRESH_TAG, _REFRESH_URL)))
     links = pages.where("html ilike '%canonical%' or html ilike '%refresh%'").select(F.col("url").alias("a"), named.alias("b"))
-    return links.where("a is not null and b like '%://%'").withColumn("b", F.replace("b", F.lit("&amp;"), F.lit("&")))
+    links = links.where("a is not null and b != ''").withColumn("b", F.replace("b", F.lit("&amp;"), F.lit("&")))
+    return links.select("a", resolved_url(F.col("b"), F.col("a")).alias("b")).where("b is not null")
 
 
 def judge_urls(pages: DataFrame, rules: list[tuple[str, str, str]], redirects: DataFrame | None = None) -> DataFrame:

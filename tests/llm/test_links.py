@@ -32,6 +32,16 @@ def test_blocks_spread_to_aliases_and_allow_wins(spark):
                    8: ("", "", None, "allow"), 9: ("", "", None, "allow")}
 
 
+def test_relative_aliases_are_resolved(spark):
+    # Made-up pages that name their aliases by relative addresses.
+    cases = [("http://x.net/", "/es/", "block"), ("http://u.org/a", "//bad.example.com/en/", "block"), ("http://t.net/a/c", "../es/b", "block"),
+             ("http://s.net", "es/", "block"), ("http://q.net/b/", "./../../es/.", "block"), ("http://p.net/a/", "es/", "allow"),
+             ("http://r.net/1", "?to=http://bad.example.com/en/", "allow"), ("http://o.net/1", "mailto:es/", "allow"), ("no address", "/es/", "allow")]
+    pages = [(i, url, f'<meta http-equiv="refresh" content="0; url={to}">') for i, (url, to, _) in enumerate(cases)]
+    rows = judge_urls(spark.createDataFrame(pages, "page_id long, url string, html string"), RULES).collect()
+    assert {r["page_id"]: r["verdict"] for r in rows} == {i: want for i, (*_, want) in enumerate(cases)}
+
+
 def test_vector_links_match_all_pairs(spark):
     r = np.random.default_rng(4)
     centre = r.standard_normal(32)
