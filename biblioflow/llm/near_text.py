@@ -23,10 +23,14 @@ from biblioflow.llm.components import connected_components
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
-#: Two texts with similarity 0.8 agree in one sketch with probability 0.8 ** 4
-#: or more, so they miss all 20 about once in 30,000 times.
+#: Two long texts with similarity 0.8 agree in one sketch with probability
+#: 0.8 ** 4, so they miss all 20 about once in 30,000 times; texts of about ten
+#: shingles do so about once in 3,000 times.
 SKETCHES = 20
 SHINGLES_PER_SKETCH = 4
+#: Two texts with similarity 0.8 and at most this many shingles between them are
+#: equal or differ by one shingle that only one of them has.
+FEW_SHINGLES = 9
 #: Texts of a bucket that meet in one task at a time.
 BLOCK = 200
 
@@ -71,6 +75,22 @@ def order_sketches(shingles: np.ndarray) -> np.ndarray:
     return code
 
 
+def short_codes(shingles: np.ndarray) -> np.ndarray:
+    """Codes of a short text's whole shingle list and of the list without each one shingle.
+
+    Short texts that differ by one shingle always share one of them.
+    """
+    n = len(shingles)
+    if not 4 <= n <= FEW_SHINGLES:
+        return np.empty(0, np.uint64)
+    lists = [shingles] + [np.delete(shingles, i) for i in range(n) if n > 4]
+    codes = np.array([len(x) + SKETCHES for x in lists], np.uint64)
+    for k, own in enumerate(lists):
+        for i in range(len(own)):
+            codes[k:k + 1] = mix(codes[k:k + 1] + own[i:i + 1])
+    return codes
+
+
 def aligned_similarity(a: np.ndarray, b: np.ndarray, least: float = SIMILARITY) -> float:
     """Shingles that a banded alignment matches, over all shingles of both texts.
 
@@ -117,7 +137,8 @@ def text_sketches(texts: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingler = Shingler()
         for batch in batches:
-            codes = [order_sketches(s).view(np.int64) if len(s) else [] for s in shingler(batch.column(1).to_pylist())]
+            codes = [np.concatenate([order_sketches(s), short_codes(s)]).view(np.int64) if len(s) else []
+                     for s in shingler(batch.column(1).to_pylist())]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(codes, pa.list_(pa.int64()))], names=["content", "codes"])
 
     return texts.mapInArrow(run, "content string, codes array<long>")

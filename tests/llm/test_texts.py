@@ -15,7 +15,7 @@ from biblioflow.llm.bpe import Codec, encode_and_decode
 from biblioflow.llm.html_text import extract_main_text, main_text
 from biblioflow.llm.language import fit_languages, identify_language
 from biblioflow.llm.merkle import edited_paragraphs, fingerprint, fingerprint_edits, likeness
-from biblioflow.llm.near_text import drop_near_duplicates, group_near_duplicates
+from biblioflow.llm.near_text import drop_near_duplicates, group_near_duplicates, text_sketches
 from biblioflow.llm.packing import Places, pack_documents, pack_histogram
 from biblioflow.llm.quality import fit_quality, score_quality
 from biblioflow.llm.wavelet import WaveletMatrix, read_token_shards, write_token_shards
@@ -171,6 +171,14 @@ def test_separately_edited_copies_stay_with_their_original(spark):
     assert len(got) == 1001 and {r["class_id"] for r in got} == {0}
 
 
+def test_short_texts_with_one_more_word_always_meet(spark):
+    # Made-up texts of 8 to 12 words, each also with one more word.
+    texts = [" ".join(f"w{i}x{k}" for k in range(8 + i % 5)) for i in range(2000)]
+    rows = [(f"{i}{end}", t + end) for i, t in enumerate(texts) for end in ("", " more")]
+    codes = {r["content"]: set(r["codes"]) for r in text_sketches(spark.createDataFrame(rows, "content string, text string")).collect()}
+    assert all(codes[str(i)] & codes[f"{i} more"] for i in range(len(texts)))
+
+
 def test_every_pair_of_a_bucket_is_compared(spark):
     # Made-up chains: neighbours are similar, the ends are not.
     rows = []
