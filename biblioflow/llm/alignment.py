@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import functools
 import os
-from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +24,8 @@ from biblioflow.llm.token_ids import words_with_spaces
 
 #: Characters of distinct words whose alignment a worker process keeps.
 KEPT_CHARACTERS = 8_000_000
+#: New words encoded in one go; the libraries' results take far more memory than the words.
+WORDS_AT_ONCE = 20_000
 
 
 def _byte_level_letters() -> dict[str, int]:
@@ -33,8 +35,17 @@ def _byte_level_letters() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(other)}
 
 
+class Tokens:
+    """The tokens of some words, one after the other: ids, the spans they cover, and how many each word has."""
+
+    def __init__(self, ids: list[int], spans: list[int], sizes: list[int]) -> None:
+        self.ids = np.array(ids, np.int64)
+        self.begins, self.ends = np.array(spans, np.int64).reshape(-1, 2).T
+        self.sizes = np.array(sizes, np.int64)
+
+
 class ByteLevelSide:
-    """Tokens of a byte-level tokenizer file of the tokenizers library."""
+    """A byte-level tokenizer file of the tokenizers library. Its spans count characters."""
 
     def __init__(self, path: str) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a process per core
@@ -43,71 +54,63 @@ class ByteLevelSide:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
         letters = _byte_level_letters()
-        self.pieces = {i: bytes(letters[c] for c in t) if all(c in letters for c in t) else t.encode()
-                       for t, i in self.tokenizer.get_vocab().items()}
+        vocabulary = sorted((i, t) for t, i in self.tokenizer.get_vocab().items())
+        self.pieces = pa.array([bytes(map(letters.get, t)) for _, t in vocabulary], pa.binary())
 
-    def encode(self, words: list[str]) -> Iterator[tuple[list[int], list[tuple[int, int]]]]:
-        """Ids and spans of each word; spans count characters."""
-        for coded in self.tokenizer.encode_batch(words, add_special_tokens=False):
-            yield coded.ids, coded.offsets
-
-    @staticmethod
-    def byte_offsets(word: str) -> list[int] | None:
-        """Byte offset of each character, or None if both are the same."""
-        return None if word.isascii() else [0, *np.cumsum([len(c.encode()) for c in word]).tolist()]
+    def encode(self, words: list[str]) -> Tokens:
+        coded = self.tokenizer.encode_batch(words, add_special_tokens=False)
+        ids = [c.ids for c in coded]
+        spans = chain.from_iterable(chain.from_iterable(c.offsets for c in coded))
+        return Tokens(list(chain.from_iterable(ids)), list(spans), list(map(len, ids)))
 
 
 class PieceSide:
-    """Tokens of a sentencepiece model that puts a space before a text."""
+    """A sentencepiece model that puts a space before a text. Its spans count bytes."""
 
     def __init__(self, path: str) -> None:
         from sentencepiece import SentencePieceProcessor
 
         self.model = SentencePieceProcessor(model_file=path)
-        self.pieces = {i: bytes([int(self.model.id_to_piece(i)[3:5], 16)]) if self.model.is_byte(i)
-                       else self.model.id_to_piece(i).replace("▁", " ").encode()
-                       for i in range(self.model.get_piece_size())}
-
-    def encode(self, words: list[str]) -> Iterator[tuple[list[int], list[tuple[int, int]]]]:
-        """Ids and spans of each word; spans count bytes.
+        texts = [self.model.id_to_piece(i) for i in range(self.model.get_piece_size())]
+        self.pieces = pa.array([bytes([int(t[3:5], 16)]) if self.model.is_byte(i) else t.replace("▁", " ").encode()
+                                for i, t in enumerate(texts)], pa.binary())
 
-        A letter before the word takes the space that the model adds. No piece
-        joins a letter with the space or line end behind it.
-        """
+    def encode(self, words: list[str]) -> Tokens:
+        """A letter before each word takes the space that the model adds; no piece joins it with what follows."""
+        ids, spans, sizes = [], [], []
         for coded in self.model.encode([f"a{w}" for w in words], return_type="proto", num_threads=1):
-            pieces = [(p.id, p.begin - 1, p.end - 1) for p in coded.pieces]
-            first = next((i for i, p in enumerate(pieces) if p[2] > 0 or p[1] >= 0), len(pieces))
-            yield [p[0] for p in pieces[first:]], [p[1:] for p in pieces[first:]]
-
-    @staticmethod
-    def byte_offsets(word: str) -> None:
-        return None
-
+            before = len(ids)
+            for piece in coded.pieces:
+                begin = piece.begin
+                if begin:
+                    ids.append(piece.id)
+                    spans += (begin - 1, piece.end - 1)
+            sizes.append(len(ids) - before)
+        return Tokens(ids, spans, sizes)
+
+
+def byte_ends(tokens: Tokens, starts: np.ndarray, offsets: np.ndarray | None, lengths: np.ndarray) -> np.ndarray:
+    """Where each token ends in the bytes of all words.
+
+    ``starts`` gives each word's place, and ``offsets`` the byte offset of each
+    place if places count characters. A span is exact unless its last character
+    is shared with the next token or it covers nothing. Such a token ends its
+    decoded bytes, ``lengths`` of them, after the one before. A word's last token is exact.
+    """
+    word_ends = np.zeros(len(tokens.ids), bool)
+    word_ends[np.cumsum(tokens.sizes)[tokens.sizes > 0] - 1] = True
+    exact = (tokens.ends > tokens.begins) & (word_ends | (np.append(tokens.begins[1:], 0) >= tokens.ends))
+    ends = np.repeat(starts, tokens.sizes) + tokens.ends
+    ends = offsets[ends] if offsets is not None else ends
+    last = np.maximum.accumulate(np.where(exact, np.arange(len(ends)), -1))
+    decoded = np.cumsum(lengths)
+    return np.where(last < 0, decoded, ends[last] + decoded - decoded[last])
 
-def byte_ends(ids: list[int], spans: list[tuple[int, int]], pieces: dict[int, bytes], offsets: list[int] | None) -> list[int]:
-    """Where each token ends, in bytes.
 
-    A span is exact unless its last character is shared with the next token or
-    it covers nothing; such tokens end their decoded bytes after the one before.
-    """
-    ends, last = [], 0
-    for i, (begin, end) in enumerate(spans):
-        exact = end > begin and (i + 1 == len(spans) or spans[i + 1][0] >= end)
-        last = (offsets[end] if offsets else end) if exact else last + len(pieces[ids[i]])
-        ends.append(last)
-    return ends
-
-
-def groups_of(ids_a: list[int], ends_a: list[int], ids_b: list[int], ends_b: list[int]) -> list[tuple[list[int], list[int]]]:
-    """The tokens of both sides between the places where both end."""
-    if len(ids_a) == 1 or len(ids_b) == 1:
-        return [(ids_a, ids_b)]
-    groups, a, b, common = [], 0, 0, set(ends_a).intersection(ends_b)
-    for end in sorted(common):
-        to_a, to_b = ends_a.index(end, a) + 1, ends_b.index(end, b) + 1
-        groups.append((ids_a[a:to_a], ids_b[b:to_b]))
-        a, b = to_a, to_b
-    return groups
+def joined(values: pa.Array, ends: np.ndarray, separator: str | bytes) -> pa.Array:
+    """``values`` joined to one text for each run that ends at ``ends``."""
+    runs = pa.LargeListArray.from_arrays(np.concatenate([[0], ends]), values)
+    return pc.binary_join(runs, separator)
 
 
 class TextAligner:
@@ -123,29 +126,32 @@ class TextAligner:
 
     def _forget(self) -> None:
         self.memo, self.characters = WordMemo(), 0
-        self.groups = pa.array([], pa.string())
+        self.groups = [pa.array([], pa.string())]
         #: Tokens of either side, groups, and 1 if a side doesn't give back the word's bytes.
         self.counts = np.empty((0, 4), np.int64)
         self.links = self.starts = np.empty(0, np.int64)
 
     def _learn(self, words: list[str]) -> None:
-        texts, counts, links = [], [], []
-        for word, (ids_a, spans_a), (ids_b, spans_b) in zip(words, self.a.encode(words), self.b.encode(words)):
-            raw = word.encode()
-            if b"".join(map(self.a.pieces.get, ids_a)) != raw or b"".join(map(self.b.pieces.get, ids_b)) != raw:
-                texts.append("")
-                counts.append((0, 0, 0, 1))
-                continue
-            groups = groups_of(ids_a, byte_ends(ids_a, spans_a, self.a.pieces, self.a.byte_offsets(word)),
-                               ids_b, byte_ends(ids_b, spans_b, self.b.pieces, self.b.byte_offsets(word)))
-            texts.append(";".join([",".join(map(str, x)) + "|" + ",".join(map(str, y)) for x, y in groups]))
-            counts.append((len(ids_a), len(ids_b), len(groups), 0))
-            links.extend([(x[-1] << 32) + y[-1] for x, y in groups])
-        self.characters += sum(map(len, words))
-        self.groups = pa.concat_arrays([self.groups, pa.array(texts, pa.string())])
-        self.counts = np.concatenate([self.counts, np.array(counts, np.int64).reshape(-1, 4)])
-        self.links = np.concatenate([self.links, np.array(links, np.int64)])
-        self.starts = np.cumsum(self.counts[:, 2]) - self.counts[:, 2]
+        text = "".join(words)
+        letters = np.frombuffer(text.encode("utf-32-le"), np.uint32)
+        offsets = np.concatenate([[0], np.cumsum(1 + (letters > 0x7F) + (letters > 0x7FF) + (letters > 0xFFFF))])
+        places = np.cumsum([0, *map(len, words)])[:-1]
+        sides, raw = [], pa.array(words, pa.string()).cast(pa.binary())
+        broken = np.zeros(len(words), bool)
+        for side, starts, at in ((self.a, places, offsets), (self.b, offsets[places], None)):
+            tokens = side.encode(words)
+            pieces = side.pieces.take(pa.array(tokens.ids))
+            broken |= ~pc.equal(joined(pieces, np.cumsum(tokens.sizes), b""), raw).to_numpy(zero_copy_only=False)
+            sides.append((tokens, byte_ends(tokens, starts, at, pc.binary_length(pieces).to_numpy())))
+        (a, ends_a), (b, ends_b) = sides
+        _, cuts_a, cuts_b = np.intersect1d(ends_a, ends_b, assume_unique=True, return_indices=True)
+        sizes = np.bincount(np.repeat(np.arange(len(words)), a.sizes)[cuts_a], minlength=len(words))
+        ids = [joined(pa.array(t.ids).cast(pa.string()), cuts + 1, ",") for t, cuts in ((a, cuts_a), (b, cuts_b))]
+        groups = joined(pc.binary_join_element_wise(*ids, "|"), np.cumsum(sizes), ";")
+        self.characters += len(text)
+        self.groups.append(groups.cast(pa.string()))
+        self.counts = np.concatenate([self.counts, np.stack([a.sizes, b.sizes, sizes, broken], axis=1)])
+        self.links = np.concatenate([self.links, (a.ids[cuts_a] << 32) + b.ids[cuts_b]])
 
     def align(self, texts: list[str | None]) -> list[pa.Array]:
         """Numbers of tokens of either side and of groups, the groups as text, and their links, for each text."""
@@ -154,7 +160,10 @@ class TextAligner:
         numbers, words = self.memo.numbers(words_with_spaces(f" {t}") if t else [] for t in texts)
         if self.memo.fresh:
             fresh, self.memo.fresh = self.memo.fresh, []
-            self._learn(fresh)
+            for start in range(0, len(fresh), WORDS_AT_ONCE):
+                self._learn(fresh[start:start + WORDS_AT_ONCE])
+            self.groups = [pa.concat_arrays(self.groups)]
+            self.starts = np.cumsum(self.counts[:, 2]) - self.counts[:, 2]
         counts = self.counts[numbers]
         broken = sums_by_text(counts[:, 3], words) > 0
         counts[np.repeat(broken, words)] = 0
@@ -162,12 +171,10 @@ class TextAligner:
         sizes = counts[:, 2]
         ends = np.cumsum(sizes)
         at = np.arange(ends[-1] if len(ends) else 0) + np.repeat(self.starts[numbers] - ends + sizes, sizes)
-        kept = np.where(broken, 0, words)
-        joined = pc.binary_join(pa.LargeListArray.from_arrays(
-            np.concatenate([[0], np.cumsum(kept)]),
-            self.groups.take(pa.array(numbers[~np.repeat(broken, words)]))), ";")
+        kept = self.groups[0].take(pa.array(numbers[~np.repeat(broken, words)]))
+        groups = joined(kept, np.cumsum(np.where(broken, 0, words)), ";").cast(pa.string())
         offsets = np.concatenate([[0], np.cumsum(n_groups)]).astype(np.int32)
-        return [pa.array(n_a), pa.array(n_b), pa.array(n_groups), joined.cast(pa.string()),
+        return [pa.array(n_a), pa.array(n_b), pa.array(n_groups), groups,
                 pa.ListArray.from_arrays(pa.array(offsets), pa.array(self.links[at]))]
 
 

@@ -7,6 +7,7 @@ import os
 import random
 from collections import Counter
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
@@ -36,7 +37,7 @@ def by_hand(text: str | None) -> list[tuple[list[int], list[int]]]:
         return []
     tokenizer, model, sides = tools()
     ids_a, ids_b = tokenizer.encode(" " + text, add_special_tokens=False).ids, model.encode(text)
-    raw_a, raw_b = [sides.a.pieces[i] for i in ids_a], [sides.b.pieces[i] for i in ids_b]
+    raw_a, raw_b = sides.a.pieces.take(pa.array(ids_a)).to_pylist(), sides.b.pieces.take(pa.array(ids_b)).to_pylist()
     if not b"".join(raw_a) == b"".join(raw_b) == (" " + text).encode():
         return []
     groups, rest_b, size_a, size_b = [([], [])], list(zip(ids_b, raw_b)), 0, 0
