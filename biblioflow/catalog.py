@@ -69,6 +69,11 @@ class Catalog:
         """Publishers ``(publisher_id, name)``."""
         return loading.load_publisher_blocks(self.uploads.publisher_blocks)
 
+    @cached_property
+    def people(self) -> DataFrame:
+        """People ``(id, given_name, family_name)``, one per ORCID."""
+        return loading.load_people(self.uploads.author_blocks)
+
     @cached_property
     def author_dois(self) -> DataFrame:
         """DOIs that have an authors block entry, even an empty one."""

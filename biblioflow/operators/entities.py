@@ -53,8 +53,8 @@ def doi_universe(cat: "Catalog") -> DataFrame:
     return out.distinct()
 
 
-def publication_entities(cat: "Catalog") -> DataFrame:
-    """One full publication record per known DOI.
+def publication_entities(cat: "Catalog", venues: DataFrame | None = None) -> DataFrame:
+    """One full publication record per known DOI, or per DOI of ``venues`` (doi, venue_key) if given.
 
     Scalars come from the merged CSV record (null for stubs and
     metadata-only works); ``authors`` and ``cites`` are arrays, never null.
@@ -63,10 +63,12 @@ def publication_entities(cat: "Catalog") -> DataFrame:
                                     "event", "first_batch")
     authors = author_lists(cat).select(F.col("doi").alias("id"), "authors")
     cites = cat.reference_lists.select(F.col("doi").alias("id"), "cites")
-    venues = resolve_venues(cat).select(F.col("doi").alias("id"), "venue_key")
-    return (doi_universe(cat).select(F.col("doi").alias("id"))
+    if venues is None:
+        keyed = doi_universe(cat).join(resolve_venues(cat), "doi", "left")
+    else:
+        keyed = venues
+    return (keyed.select(F.col("doi").alias("id"), "venue_key")
             .join(records, "id", "left")
-            .join(venues, "id", "left")
             .join(authors, "id", "left")
             .join(cites, "id", "left")
             .select("id", "title", "type", "publication_year", "issue", "volume", "chapter",
@@ -75,30 +77,9 @@ def publication_entities(cat: "Catalog") -> DataFrame:
                     empty_if_null("cites").alias("cites")))
 
 
-def csv_only_publication_entities(cat: "Catalog") -> DataFrame:
-    """Publication records when only CSV rows are loaded: venue by title, empty lists."""
-    empty = F.array().cast("array<string>")
-    return cat.publications.select(
-        "id", "title", "type", "publication_year", "issue", "volume", "chapter",
-        F.when(F.col("publication_venue").isNotNull(),
-               F.concat(F.lit("title:"), "publication_venue")).alias("venue_key"),
-        "publication_venue", empty.alias("authors"), empty.alias("cites"))
-
-
 def person_entities(cat: "Catalog") -> DataFrame:
-    """One person per ORCID with the name pair of the lowest batch that gives one.
-
-    Ties within a batch go to the smallest pair, given name first, null
-    before any text. Both names come from the same entry.
-    """
-    from biblioflow.operators.loading import author_entries
-
-    entries = author_entries(cat.uploads.author_blocks).where(F.col("orcid").isNotNull())
-    named = F.col("given_name").isNotNull() | F.col("family_name").isNotNull()
-    return (entries.groupBy(F.col("orcid").alias("id"))
-            .agg(F.min(F.when(named, F.struct("batch", "given_name", "family_name")))
-                 .alias("m"))
-            .select("id", "m.given_name", "m.family_name"))
+    """One person per ORCID with a single chosen spelling of the name."""
+    return cat.people
 
 
 def organization_entities(cat: "Catalog") -> DataFrame:

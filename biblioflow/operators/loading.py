@@ -242,6 +242,15 @@ def merge_person_states(states: DataFrame) -> DataFrame:
     return states.groupBy("orcid").agg(F.min("n").alias("n"))
 
 
+def load_people(author_blocks: DataFrame) -> DataFrame:
+    """One person per ORCID with the name pair of the lowest batch that gives one.
+
+    Ties within a batch go to the smallest pair, given name first, null
+    before any text. Both names come from the same entry.
+    """
+    return person_state(author_blocks).select(F.col("orcid").alias("id"), "n.given_name", "n.family_name")
+
+
 def quarantine_rows_stream(pub_rows: DataFrame) -> DataFrame:
     """Rows without an id, as they arrive; repeats are removed when the report is read."""
     return pub_rows.where(clean("id").isNull())

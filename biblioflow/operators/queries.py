@@ -21,7 +21,6 @@ from biblioflow.functions.text import (
     contains_ignoring_case,
 )
 from biblioflow.operators.entities import (
-    ENTITY_COLUMNS,
     citation_counts,
     doi_universe,
     organization_entities,
@@ -34,9 +33,7 @@ from biblioflow.operators.loading import author_entries, valid_publication_rows
 from biblioflow.operators.venues import (
     fold_venues,
     venue_assignment,
-    venue_catalog,
     venue_entities,
-    venues_where,
 )
 from biblioflow.session import shared_folder
 
@@ -156,13 +153,6 @@ def most_cited_publications(cat: "Catalog") -> DataFrame:
             .join(top.withColumnRenamed("doi", "id"), "id"))
 
 
-def venue_entities_for(cat: "Catalog", venue_keys: DataFrame) -> DataFrame:
-    """Venue records of the given venue keys only, merging only their DOIs."""
-    keys = venue_keys.select("venue_key")
-    assigned = venue_assignment(venue_catalog(cat, keys)).join(keys, "venue_key", "left_semi")
-    return fold_venues(assigned)
-
-
 def most_cited_venues(cat: "Catalog") -> DataFrame:
     """Venues tied at the highest count of citations to their works, with that count.
 
@@ -180,49 +170,28 @@ def most_cited_venues(cat: "Catalog") -> DataFrame:
 
 
 def venues_by_publisher(cat: "Catalog", publisher_id: str) -> DataFrame:
-    """Venue records whose publishers include the exact publisher id.
-
-    Candidates are the DOIs with a row naming the publisher (a filter on the
-    scan); their venues are then rebuilt from those venues' DOIs only.
-    """
-    named = F.col("publisher") == F.lit(publisher_id)
-    keys = venues_where(cat, _candidates(cat, "publisher", publisher_id), named)
-    return venue_entities_for(cat, keys)
-
-
-def _venue_id_matches(venue_id: str, match: str):
-    if match == "exact":
-        return F.exists("ids", lambda x: x == F.lit(venue_id))
-    if match == "contains":
-        return F.exists("ids", lambda x: x.contains(F.lit(venue_id)))
-    raise ValueError(f"match must be 'exact' or 'contains', not {match!r}")
-
-
-def _raw_id_matches(venue_id: str, match: str):
-    if match == "exact":
-        return F.col("venue_id") == F.lit(venue_id)
-    return F.col("venue_id").contains(F.lit(venue_id))
+    """Venue records whose publishers include the exact publisher id."""
+    return venue_entities(cat).where(F.array_contains("publishers", publisher_id))
 
 
 def publications_in_venue(cat: "Catalog", venue_id: str, match: str = "exact") -> DataFrame:
     """Records of any type in the venue(s) having the identifier.
 
     A venue's identifiers are the union of its DOIs' identifiers, so the
-    matching venues are those of DOIs whose own list matches; those DOIs are
-    found by a filter on the raw identifier lists. Only the matching venues'
-    DOIs are then merged and enriched.
+    matching venues are those of DOIs whose own list matches. Every DOI's venue
+    is found once and written; only the matching venues' DOIs are then merged
+    and enriched.
     """
-    _venue_id_matches(venue_id, match)
-    listing = (cat.uploads.venue_id_blocks
-               .select(clean("doi").alias("doi"), F.explode("venue_ids").alias("v"))
-               .select("doi", clean("v").alias("venue_id"))
-               .where(F.col("doi").isNotNull() & _raw_id_matches(venue_id, match))
-               .select("doi"))
-    keys = venues_where(cat, listing,
-                        F.col("ids").isNotNull() & _venue_id_matches(venue_id, match))
-    members = venue_catalog(cat, keys)
-    return publication_entities(members).join(keys, "venue_key", "left_semi").select(
-        *ENTITY_COLUMNS)
+    if match == "exact":
+        matches = F.array_contains("ids", venue_id)
+    elif match == "contains":
+        matches = F.exists("ids", lambda x: x.contains(F.lit(venue_id)))
+    else:
+        raise ValueError(f"match must be 'exact' or 'contains', not {match!r}")
+    placed = materialised(cat, venue_assignment(cat).select("doi", "venue_key", matches.alias("matches")))
+    members = placed.join(placed.where("matches").select("venue_key").distinct(), "venue_key", "left_semi")
+    members = members.select("doi", "venue_key")
+    return publication_entities(cat.restrict(members), members)
 
 
 def articles_in_journal(cat: "Catalog", *, venue_id: str, match: str = "exact") -> DataFrame:
@@ -243,18 +212,8 @@ def articles_in_issue(cat: "Catalog", *, venue_id: str, volume: str | int,
 
 
 def proceedings_by_event(cat: "Catalog", text: str) -> DataFrame:
-    """Proceedings venues whose event contains ``text``, ignoring case.
-
-    A venue's event is the smallest event of its DOIs, so a matching venue
-    has a row whose event matches; those rows are found on the scan.
-    """
-    candidates = (valid_publication_rows(cat.uploads.pub_rows)
-                  .where(F.col("event").isNotNull() & contains_ignoring_case("event", text))
-                  .select(F.col("id").alias("doi")))
-    keys = venues_where(cat, candidates, contains_ignoring_case("event", text))
-    return venue_entities_for(cat, keys).where(
-        (F.col("venue_type") == "proceedings") & F.col("event").isNotNull()
-        & contains_ignoring_case("event", text))
+    """Proceedings venues whose event contains ``text``, ignoring case."""
+    return venue_entities(cat).where((F.col("venue_type") == "proceedings") & contains_ignoring_case("event", text))
 
 
 def publication_authors(cat: "Catalog", doi: str) -> DataFrame:
@@ -267,12 +226,7 @@ def publication_authors(cat: "Catalog", doi: str) -> DataFrame:
 
 def people_for(cat: "Catalog", orcids: DataFrame) -> DataFrame:
     """Person records of the given ORCIDs (column ``orcid``) only."""
-    entries = author_entries(cat.uploads.author_blocks).join(orcids, "orcid", "left_semi")
-    named = F.col("given_name").isNotNull() | F.col("family_name").isNotNull()
-    return (entries.groupBy(F.col("orcid").alias("id"))
-            .agg(F.min(F.when(named, F.struct("batch", "given_name", "family_name")))
-                 .alias("m"))
-            .select("id", "m.given_name", "m.family_name"))
+    return cat.people.join(orcids, F.col("id") == F.col("orcid"), "left_semi")
 
 
 def publishers_of_publications(cat: "Catalog", dois: Iterable[str] | DataFrame) -> DataFrame:

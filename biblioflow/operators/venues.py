@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from biblioflow.functions.text import clean, sorted_distinct
-from biblioflow.session import shared_folder
 
 if TYPE_CHECKING:
     from biblioflow.catalog import Catalog
@@ -128,47 +127,3 @@ def group_venues_by_ids(cat: "Catalog") -> DataFrame:
     return (venue_id_sets(cat).groupBy("ids")
             .agg(F.array_sort(F.collect_list("doi")).alias("dois"),
                  F.count(F.lit(1)).alias("n_dois")))
-
-
-def venue_catalog(cat: "Catalog", venue_keys: DataFrame) -> "Catalog":
-    """The catalog of every DOI whose venue key is in ``venue_keys``, and maybe a few more.
-
-    A DOI belongs to a title-keyed venue either through its own record, so
-    one of its rows names that title, or through an identifier set shared
-    with such a DOI; a DOI of an ``ids:`` venue lists those identifiers. Both
-    are found by filters on the raw rows, before any shuffle, so only the
-    venues' own DOIs are merged and resolved. Callers keep the rows whose
-    resolved key is wanted.
-    """
-    keys = venue_keys.select("venue_key").distinct()
-    titles = keys.where(F.col("venue_key").startswith(TITLE_PREFIX)).select(
-        title_of_key().alias("title"))
-    rows = cat.uploads.pub_rows
-    titled = (rows.select(clean("id").alias("doi"), clean("publication_venue").alias("title"))
-              .where(F.col("doi").isNotNull())
-              .join(titles, "title", "left_semi").select("doi"))
-    links = (cat.uploads.venue_id_blocks
-             .select(clean("doi").alias("doi"), F.explode("venue_ids").alias("v"))
-             .select("doi", clean("v").alias("venue_id"))
-             .where(F.col("doi").isNotNull() & F.col("venue_id").isNotNull()))
-    # A DOI's merged identifier set is the set of its clean raw identifiers,
-    # so the titled DOIs' identifiers come straight from the raw links.
-    shared_ids = links.join(titled, "doi", "left_semi").select("venue_id").distinct()
-    sharing = links.join(shared_ids, "venue_id", "left_semi").select("doi")
-    # Keys are never taken apart: an identifier may hold a comma.
-    by_ids = (links.groupBy("doi").agg(sorted_distinct("venue_id").alias("ids"))
-              .withColumn("venue_key", F.concat(F.lit(IDS_PREFIX), F.array_join("ids", ",")))
-              .join(keys, "venue_key", "left_semi").select("doi"))
-    return cat.restrict(titled.unionByName(sharing).unionByName(by_ids))
-
-
-def venues_where(cat: "Catalog", candidate_dois: DataFrame, condition) -> DataFrame:
-    """Venue keys of candidate DOIs whose own assignment satisfies ``condition``.
-
-    The keys are written once to the shared folder: callers use them both to
-    find the venues' DOIs and to keep the wanted venues, and would otherwise
-    re-run the lookup that found them. There are as many as matching venues.
-    """
-    shared_folder(cat.spark)
-    return (venue_assignment(cat.restrict(candidate_dois)).where(condition)
-            .select("venue_key").distinct().checkpoint(eager=True))

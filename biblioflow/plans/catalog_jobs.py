@@ -23,7 +23,7 @@ from biblioflow.operators import (
     traversal,
     venues,
 )
-from biblioflow.session import new_table_path
+from biblioflow.session import new_table_path, write_table
 from biblioflow.sources.files import unsupported_files
 from biblioflow.sources.tables import csv_only_uploads, read_table, read_uploads
 
@@ -46,17 +46,6 @@ def catalog(spark: SparkSession, root: str) -> Catalog:
     return Catalog(read_uploads(spark, root))
 
 
-def write_table(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` as a new Parquet table below the shared folder and read it back.
-
-    Each run writes a fresh folder, so a stopped run leaves nothing that a
-    rerun could mistake for its own output.
-    """
-    path = new_table_path(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
 # Loading ------------------------------------------------------------------
 
 

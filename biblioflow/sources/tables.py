@@ -31,7 +31,9 @@ PUBLISHER_BLOCKS_SCHEMA = (
     "map_key string, id string, name string, batch int, file_id bigint, received_at timestamp"
 )
 UPLOAD_FILES_SCHEMA = "file_id bigint, path string, batch int, received_at timestamp"
+RAW_UPLOADS_SCHEMA = "file_id bigint, path string, content string, batch int"
 TRIPLES_SCHEMA = "subject string, predicate string, object string, datatype string"
+EXPORT_TRIPLES_SCHEMA = f"export_id bigint, {TRIPLES_SCHEMA}"
 
 # The eleven CSV columns of a publication row, in file order.
 CSV_COLUMNS = (
@@ -46,7 +48,9 @@ TABLE_SCHEMAS = {
     "reference_blocks": REFERENCE_BLOCKS_SCHEMA,
     "publisher_blocks": PUBLISHER_BLOCKS_SCHEMA,
     "upload_files": UPLOAD_FILES_SCHEMA,
+    "raw_uploads": RAW_UPLOADS_SCHEMA,
     "graph_triples": TRIPLES_SCHEMA,
+    "export_triples": EXPORT_TRIPLES_SCHEMA,
 }
 
 
