@@ -1,14 +1,8 @@
 """Read uploaded CSV and JSON files into upload tables.
 
-* Publication CSV files: UTF-8 with a header; values may be quoted, hold
-  doubled quotes, commas and line breaks. Columns are bound by header name:
-  files are grouped by their header and each group is read in one scan, so
-  a file with reordered columns reads correctly. The text ``NA`` is data.
-* Metadata JSON files: one document holding four maps keyed by data (DOIs,
-  publisher ids), read with an explicit ``MapType`` schema so keys never
-  become columns. A file may hold one multi-line document or one document
-  per line. Malformed documents fail the read instead of producing null rows.
-
+The text of every file is read in one scan and parsed by
+:mod:`biblioflow.sources.raw_uploads`, each file under its own header, so that
+files with different columns load together and a broken one adds nothing.
 Each row is tagged with the ``file_id``, ``batch`` and ``received_at`` of its
 file by joining the file's path against a manifest of uploads.
 """
@@ -16,112 +10,78 @@ file by joining the file's path against a manifest of uploads.
 from __future__ import annotations
 
 import os
-from collections import defaultdict
+import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from biblioflow.operators.quality import file_kind
-from biblioflow.sources.tables import CSV_COLUMNS, UploadTables, empty_table
-
-# Schema of one metadata document: four maps keyed by DOI or publisher id.
-METADATA_SCHEMA = (
-    "authors map<string,array<struct<family:string,given:string,orcid:string>>>, "
-    "venues_id map<string,array<string>>, "
-    "references map<string,array<string>>, "
-    "publishers map<string,struct<id:string,name:string>>"
-)
-
+from biblioflow.sources.raw_uploads import ParsedUploads, parse_uploads
+from biblioflow.sources.tables import UploadTables
 
 # A path that names its file system, such as file:///a.csv or s3a://bucket/a.csv.
 _HAS_SCHEME = "^[A-Za-z][A-Za-z0-9+.-]*:/"
 
 
-def _normalise_path(c):
+def _normalise_path(c: Column) -> Column:
     """A local file's URI or path as a plain absolute path; other URIs as they are."""
     return F.regexp_replace(F.regexp_replace(c, "^file:", ""), "^/+", "/")
 
 
-def _tag(df: DataFrame, manifest: DataFrame) -> DataFrame:
-    """Attach file_id, batch and received_at from the manifest, by file path.
+def _literal_path(path: str) -> str:
+    """``path`` with the signs escaped that Spark would take as a pattern for several files."""
+    return re.sub(r"([\[\]{}*?])", r"\\\1", path)
+
+
+def read_contents(spark: SparkSession, manifest: DataFrame, paths: list[str]) -> DataFrame:
+    """The text of the given files ``(file_id, path, content, batch, received_at)``.
 
     Spark reports paths with escapes such as ``%20``, which are undone first.
-    A row whose file the manifest doesn't list fails the read.
+    A file that the manifest doesn't list fails the read.
     """
-    files = manifest.select(_normalise_path(F.col("path")).alias("_path"),
-                            "file_id", "batch", "received_at", F.lit(True).alias("_listed"))
     read_from = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    texts = (spark.read.text([_literal_path(p) for p in paths], wholetext=True)
+             .select(_normalise_path(read_from).alias("_path"), F.col("value").alias("content")))
+    files = manifest.select(_normalise_path(F.col("path")).alias("_path"), "file_id", "path", "batch", "received_at",
+                            F.lit(True).alias("_listed"))
     missing = F.raise_error(F.concat(F.lit("no manifest row for file "), F.col("_path")))
-    return (df.withColumn("_path", _normalise_path(read_from))
-            .join(files, "_path", "left")
+    return (texts.join(files, "_path", "left")
             .withColumn("file_id", F.when(F.col("_listed"), F.col("file_id")).otherwise(missing))
-            .drop("_path", "_listed"))
+            .select("file_id", "path", "content", "batch", "received_at"))
 
 
-def read_publications_csv(spark: SparkSession, manifest: DataFrame, paths: list[str]
-                          ) -> DataFrame:
+def read_publications_csv(spark: SparkSession, manifest: DataFrame, paths: list[str]) -> DataFrame:
     """Publication rows of the given CSV files, as the ``pub_rows`` table."""
-    if not paths:
-        return empty_table(spark, "pub_rows")
-    reader = (spark.read.option("header", True).option("multiLine", True)
-              .option("escape", '"').option("mode", "FAILFAST"))
-    groups: dict[tuple[str, ...], list[str]] = defaultdict(list)
-    for p in paths:
-        groups[tuple(reader.csv(p).columns)].append(p)
-    parts = []
-    for header, group in groups.items():
-        df = reader.csv(group)
-        cols = [F.col(c) if c in header else F.lit(None).cast("string").alias(c)
-                for c in CSV_COLUMNS]
-        parts.append(df.select(*cols, "_metadata"))
-    rows = parts[0]
-    for p in parts[1:]:
-        rows = rows.unionByName(p)
-    return _tag(rows, manifest).select(*CSV_COLUMNS, "batch", "file_id", "received_at")
-
-
-def read_metadata_json(spark: SparkSession, manifest: DataFrame, paths: list[str],
-                       multi_line: bool = True) -> dict[str, DataFrame]:
+    return parse_uploads(read_contents(spark, manifest, paths)).uploads.pub_rows
+
+
+def read_metadata_json(spark: SparkSession, manifest: DataFrame, paths: list[str]) -> dict[str, DataFrame]:
     """The four metadata blocks of the given JSON files, as block tables."""
-    if not paths:
-        return {name: empty_table(spark, name) for name in
-                ("author_blocks", "venue_id_blocks", "reference_blocks", "publisher_blocks")}
-    docs = _tag(spark.read.schema(METADATA_SCHEMA).option("multiLine", multi_line)
-                .option("mode", "FAILFAST").json(paths).select("*", "_metadata"), manifest)
-    meta = ["batch", "file_id", "received_at"]
-
-    def block(column: str, key: str, value: str) -> DataFrame:
-        # A document is one row; spread its entries over the cluster after exploding.
-        return (docs.select(F.explode(column).alias(key, value), *meta)
-                .repartition(key))
-
-    publishers = block("publishers", "map_key", "p")
-    return {
-        "author_blocks": block("authors", "doi", "authors").select("doi", "authors", *meta),
-        "venue_id_blocks": block("venues_id", "doi", "venue_ids").select("doi", "venue_ids",
-                                                                          *meta),
-        "reference_blocks": block("references", "doi", "cites").select(
-            "doi", F.coalesce("cites", F.array().cast("array<string>")).alias("cites"), *meta),
-        "publisher_blocks": publishers.select("map_key", "p.id", "p.name", *meta),
-    }
+    uploads = parse_uploads(read_contents(spark, manifest, paths)).uploads
+    return {name: getattr(uploads, name) for name in ("author_blocks", "venue_id_blocks", "reference_blocks", "publisher_blocks")}
 
 
-def ingest_files(spark: SparkSession, manifest: DataFrame, base_dir: str = "") -> UploadTables:
-    """Route every file of ``manifest`` by suffix and read it into upload tables.
+def parse_files(spark: SparkSession, manifest: DataFrame, base_dir: str = "") -> ParsedUploads:
+    """Read every file of ``manifest`` by its suffix, and list those that can't be read with the reason.
 
     ``manifest`` has the ``upload_files`` columns; relative paths are taken
-    below ``base_dir``. Files of other suffixes are rejected: they add no
-    rows (see :func:`biblioflow.operators.quality.route_upload_files`). Only
-    the file list, one row per file, is brought to the driver.
+    below ``base_dir``. Only the list of files, one row each, is brought to the
+    driver. Files of unsupported types aren't opened.
     """
     resolved = manifest.withColumn(
         "path", F.when(F.col("path").startswith("/") | F.col("path").rlike(_HAS_SCHEME), F.col("path"))
         .otherwise(F.concat(F.lit(os.path.abspath(base_dir or ".") + "/"), F.col("path"))))
-    routed = resolved.withColumn("kind", file_kind()).select("path", "kind").collect()
-    csv_paths = [r.path for r in routed if r.kind == "publications"]
-    json_paths = [r.path for r in routed if r.kind == "metadata"]
-    blocks = read_metadata_json(spark, resolved, json_paths)
-    return UploadTables(pub_rows=read_publications_csv(spark, resolved, csv_paths), **blocks)
+    readable = file_kind() != "rejected"
+    paths = [r["path"] for r in resolved.where(readable).select("path").distinct().collect()]
+    files = resolved.where(~readable).withColumn("content", F.lit(None).cast("string"))
+    if paths:
+        files = files.unionByName(read_contents(spark, resolved, paths))
+    return parse_uploads(files)
+
+
+def ingest_files(spark: SparkSession, manifest: DataFrame, base_dir: str = "") -> UploadTables:
+    """The upload tables of all files of ``manifest`` that can be read; see :func:`parse_files`."""
+    return parse_files(spark, manifest, base_dir).uploads
 
 
 def unsupported_files(manifest: DataFrame) -> DataFrame:
