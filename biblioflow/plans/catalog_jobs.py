@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 from biblioflow.catalog import Catalog
 from biblioflow.operators import (
     approx,
+    collaboration,
     entities,
     ids,
+    influence,
     loading,
     quality,
     queries,
@@ -361,3 +363,21 @@ def author_h_index(spark: SparkSession, root: str) -> DataFrame:
 
 def publications_per_year(spark: SparkSession, root: str) -> DataFrame:
     return reports.publications_per_year(catalog(spark, root))
+
+
+def citation_rank(spark: SparkSession, root: str) -> DataFrame:
+    """Works by influence: a citation from an influential work counts more."""
+    return influence.citation_rank(loading.load_reference_blocks(read_table(spark, root, "reference_blocks")))
+
+
+def journal_impact_factor(spark: SparkSession, root: str) -> DataFrame:
+    return influence.journal_impact_factor(catalog(spark, root))
+
+
+def coauthor_network(spark: SparkSession, root: str) -> DataFrame:
+    return collaboration.coauthor_network(catalog(spark, root))
+
+
+def resolve_missing_orcids(spark: SparkSession, root: str) -> DataFrame:
+    """Authorships without an ORCID with the person found for them, written as a table."""
+    return write_table(collaboration.resolve_missing_orcids(catalog(spark, root)), "resolved-orcids")

@@ -471,10 +471,12 @@ graph_records AS (
 TRIPLES_TO_CATALOG_SQL = GRAPH_CTES + "SELECT * FROM graph_records"
 GRAPH_PUBLICATIONS_IN_YEAR_SQL = GRAPH_CTES + """
 SELECT * FROM graph_records WHERE publication_year = 2020"""
-GRAPH_PUBLICATION_TITLES_SQL = GRAPH_CTES + """
+GRAPH_PUBLICATION_TITLES_SQL = GRAPH_CTES + f"""
 SELECT y.subject,
-       (SELECT min(object) FROM lit WHERE subject = y.subject AND p = 'identifier') AS doi,
-       (SELECT min(object) FROM lit WHERE subject = y.subject AND p = 'name') AS title
+       (SELECT min(object) FROM t WHERE subject = y.subject AND predicate = '{_S}identifier'
+          AND datatype IS NOT NULL) AS doi,
+       (SELECT min(object) FROM t WHERE subject = y.subject AND predicate = '{_S}name'
+          AND datatype IS NOT NULL) AS title
 FROM (SELECT DISTINCT subject FROM typed) y"""
 GRAPH_ENTITY_COUNTS_SQL = GRAPH_CTES + f"""
 SELECT (SELECT count(*) FROM t) AS triples,
@@ -528,6 +530,49 @@ PUBLICATIONS_PER_YEAR_SQL = CATALOG_CTES + """
 SELECT publication_year, type, count(*) AS publications FROM publications
 GROUP BY publication_year, type"""
 
+COAUTHOR_NETWORK_SQL = CATALOG_CTES + """
+SELECT a.orcid AS author_a, b.orcid AS author_b, count(*) AS works,
+       min(p.publication_year) AS first_year, max(p.publication_year) AS last_year
+FROM authors a JOIN authors b ON a.doi = b.doi AND a.orcid < b.orcid
+LEFT JOIN publications p ON p.id = a.doi
+GROUP BY a.orcid, b.orcid"""
+
+RESOLVED_ORCIDS_SQL = CATALOG_CTES + """,
+named AS (
+  SELECT doi, orcid, lower(given_name) AS given_name, lower(family_name) AS family_name
+  FROM author_entries WHERE given_name IS NOT NULL AND family_name IS NOT NULL),
+missing AS (
+  SELECT DISTINCT doi, given_name, family_name FROM named WHERE orcid IS NULL AND doi IS NOT NULL),
+candidates AS (
+  SELECT DISTINCT m.doi, m.given_name, m.family_name, n.orcid,
+         EXISTS (SELECT 1 FROM authors here JOIN authors there ON here.orcid = there.orcid
+                 JOIN authors own ON own.doi = there.doi
+                 WHERE here.doi = m.doi AND there.doi <> m.doi AND own.orcid = n.orcid
+                   AND here.orcid <> n.orcid) AS worked_together
+  FROM missing m JOIN named n USING (given_name, family_name) WHERE n.orcid IS NOT NULL)
+SELECT m.doi, m.given_name, m.family_name, count(c.orcid) AS candidates,
+       CASE WHEN count(c.orcid) = 1 THEN min(c.orcid)
+            WHEN count(*) FILTER (WHERE worked_together) = 1
+            THEN min(c.orcid) FILTER (WHERE worked_together) END AS orcid
+FROM missing m LEFT JOIN candidates c USING (doi, given_name, family_name)
+GROUP BY m.doi, m.given_name, m.family_name"""
+
+JOURNAL_IMPACT_FACTOR_SQL = CATALOG_CTES + """,
+articles AS (
+  SELECT p.id, p.venue_key, p.publication_year FROM publication_entities p JOIN venue_entities v USING (venue_key)
+  WHERE v.venue_type = 'journal' AND p.type = 'journal-article'),
+windows AS (
+  SELECT a.venue_key, y.year, count(*) AS articles
+  FROM (SELECT DISTINCT publication_year AS year FROM publication_entities WHERE publication_year IS NOT NULL) y
+  JOIN articles a ON y.year - a.publication_year IN (1, 2) GROUP BY a.venue_key, y.year),
+received AS (
+  SELECT a.venue_key, c.publication_year AS year, count(*) AS citations
+  FROM edges e JOIN publication_entities c ON c.id = e.citing_doi JOIN articles a ON a.id = e.cited_doi
+  WHERE c.publication_year - a.publication_year IN (1, 2) GROUP BY a.venue_key, c.publication_year)
+SELECT w.venue_key, w.year, w.articles, coalesce(r.citations, 0) AS citations,
+       coalesce(r.citations, 0) / w.articles AS impact
+FROM windows w LEFT JOIN received r ON r.venue_key = w.venue_key AND r.year = w.year"""
+
 _BASE = "https://graph.invalid/res/"
 _XS = "http://www.w3.org/2001/XMLSchema#string"
 _XI = "http://www.w3.org/2001/XMLSchema#integer"

@@ -80,7 +80,9 @@ def graph_uploads(triples: DataFrame) -> UploadTables:
 
 
 def _smallest(predicate: str) -> Column:
-    return F.min(F.when(F.col("predicate") == SCHEMA + predicate, F.col("object")))
+    """The smallest object of a predicate; years compare by number, and others than whole numbers are left out."""
+    value = F.col("object").try_cast("int") if predicate == "datePublished" else F.col("object")
+    return F.min(F.when(F.col("predicate") == SCHEMA + predicate, value)).cast("string")
 
 
 def _class_name(classes: dict[str, str]) -> Column:

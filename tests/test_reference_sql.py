@@ -89,6 +89,9 @@ CASES = {
     "upsert_catalog_batch": (gj.upsert_catalog_batch, ref.UPSERTED_PUBLICATIONS_SQL),
     "author_h_index": (cj.author_h_index, ref.AUTHOR_H_INDEX_SQL),
     "build_triple_store": (gj.build_triple_store, ref.CATALOG_TRIPLES_SQL),
+    "journal_impact_factor": (cj.journal_impact_factor, ref.JOURNAL_IMPACT_FACTOR_SQL),
+    "coauthor_network": (cj.coauthor_network, ref.COAUTHOR_NETWORK_SQL),
+    "resolve_missing_orcids": (cj.resolve_missing_orcids, ref.RESOLVED_ORCIDS_SQL),
     "publications_per_year": (cj.publications_per_year, ref.PUBLICATIONS_PER_YEAR_SQL),
 }
 
