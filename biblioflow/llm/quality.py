@@ -81,25 +81,30 @@ def with_features(docs: DataFrame) -> DataFrame:
 def fit_quality(docs: DataFrame, labels: DataFrame, texts: int = 40_000) -> dict:
     """Learn from ``docs`` (doc_id, text) and ``labels`` (doc_id, quality).
 
-    The fit uses about ``texts`` documents, chosen by a hash of doc_id; their
-    features are all that reaches the driver. The class prior is the share of
-    good texts among the labelled ones. Without any good example every text
-    gets the prior as its score.
+    The fit uses about ``texts`` of all documents and as many good ones, chosen
+    by a hash of doc_id, so that few labels among many documents all count;
+    their features are all that reaches the driver. The class prior is the
+    share of good texts among all labelled ones. Without any good example
+    every text gets the prior as its score.
     """
     docs = docs.select("doc_id", "text").where("doc_id is not null")
-    sample = docs.where(hashed_share(F.col("doc_id"), min(1.0, texts / max(1, docs.count()))))
     labels = labels.where("quality is not null").groupBy("doc_id").agg(F.min("quality").alias("quality"))
-    rows = with_features(sample).drop("text").join(labels, "doc_id", "left").orderBy("doc_id").select("features", "quality").collect()
+    labels = labels.join(docs.select("doc_id"), "doc_id", "left_semi")
+    known = labels.agg(F.count(F.lit(1)).alias("n"), F.coalesce(F.sum("quality"), F.lit(0)).alias("good")).first()
+    share = lambda n: hashed_share(F.col("doc_id"), min(1.0, texts / max(1, n)))
+    # About ``texts`` ids, whatever the number of labels.
+    good_ids = labels.where((F.col("quality") == 1) & share(known["good"])).select("doc_id", F.lit(True).alias("good"))
+    chosen = (docs.withColumn("any", share(docs.count())).join(F.broadcast(good_ids), "doc_id", "left").where("any or good"))
+    rows = with_features(chosen).drop("text").orderBy("doc_id").select("features", "any", "good").collect()
     features = np.array([r["features"] for r in rows]).reshape(len(rows), len(FEATURES))
-    quality = np.array([-1 if r["quality"] is None else r["quality"] for r in rows])
-    good, bad = (quality == 1).sum(), (quality == 0).sum()
-    prior = float(np.clip(good / (good + bad), 0.05, 0.95)) if good and bad else DEFAULT_PRIOR
-    edges = np.quantile(features, QUANTILES, axis=0).T if len(rows) else np.zeros((len(FEATURES), len(QUANTILES)))
+    drawn, good = np.array([r["any"] for r in rows], bool), np.array([bool(r["good"]) for r in rows], bool)
+    prior = float(np.clip(known["good"] / known["n"], 0.05, 0.95)) if 0 < known["good"] < known["n"] else DEFAULT_PRIOR
+    edges = np.quantile(features[drawn], QUANTILES, axis=0).T if drawn.any() else np.zeros((len(FEATURES), len(QUANTILES)))
     weights = np.zeros(len(FEATURES) * (len(QUANTILES) + 1) + 1)
     weights[-1] = np.log(prior / (1 - prior))
-    if good:
+    if good.any() and drawn.any():
         x = binned(features, edges)
-        weights = minimise_risk(x[quality == 1], x, prior)
+        weights = minimise_risk(x[good], x[drawn], prior)
     return {"edges": edges, "weights": weights, "prior": prior}
 
 
