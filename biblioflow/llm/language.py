@@ -9,19 +9,21 @@ product over its words.
 from __future__ import annotations
 
 import base64
-import re
 from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from biblioflow.llm.batches import WordMemo, add_columns, hashed_share, sums_by_text
 
-LETTERS = re.compile(r"[^\W\d_]+")
+LETTERS = regex.compile(r"\p{L}+")
+#: Longer runs of letters, such as sentences of scripts without spaces, are learnt from in parts of this length.
+LONGEST_RUN = 64
 LONGEST_PIECE = 10
 UNDETERMINED = "und"
 #: Added to every expected count, so that unseen pieces stay possible.
@@ -100,7 +102,7 @@ def expected_pieces(words: list[str], weights: np.ndarray, numbers: dict[str, in
     prior = np.full(len(numbers) + 2, 1 / len(numbers))
     prior[-1] = 0
     out = np.zeros((len(numbers) + 2, weights.shape[1]))
-    for own in by_length([w for w in words if len(w) <= 64]):  # longer runs of letters aren't words
+    for own in by_length(words):
         lattice = Lattice(numbers, [words[i] for i in own])
         pieces = [list(lattice.pieces(end)) for end in range(1, lattice.n + 1)]
         forward = np.zeros((lattice.n + 1, len(own)))
@@ -146,8 +148,8 @@ def fit_languages(docs: DataFrame, vocabulary: str, texts_per_language: int = 40
             words: dict[str, np.ndarray] = defaultdict(lambda: np.zeros(len(languages)))
             for text, lang in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 for w in marked_words(text):
-                    words[w][column[lang]] += 1
-            words = {w: n for w, n in words.items() if len(w) <= 64}
+                    for i in range(0, len(w), LONGEST_RUN):
+                        words[w[i:i + LONGEST_RUN]][column[lang]] += 1
             if words:
                 total += expected_pieces(list(words), np.array(list(words.values())), numbers)
         at = np.nonzero(total)

@@ -333,10 +333,10 @@ def drop_near_duplicates(docs: DataFrame, least: float = SIMILARITY) -> DataFram
 
     Rows with a null text, or one without words, all stay.
     """
-    found = group_near_duplicates(docs, least).where("kept and content is not null")
-    found = found.select(F.col("doc_id").alias("_id"), F.col("content").alias("_content"), F.col("repeats").alias("_repeats"))
+    found = group_near_duplicates(docs, least).where("kept and content is not null").select("doc_id", "content", "repeats")
     worded = F.coalesce(F.expr("text rlike '\\\\S'"), F.lit(False))
-    own = docs.where(worded).withColumn("_digest", F.md5(F.col("text").cast("binary")))
-    own = own.join(found, F.col("_digest").eqNullSafe(F.col("_content")) & F.col("doc_id").eqNullSafe(F.col("_id")))
-    once = own.where("_repeats = 1").unionByName(own.where("_repeats > 1").dropDuplicates(["_digest"]))
-    return once.select(*docs.columns).unionByName(docs.where(~worded))
+    # In a struct, the columns of ``docs`` can have any names.
+    own = docs.where(worded).select(F.struct("*").alias("document"), F.md5(F.col("text").cast("binary")).alias("digest"))
+    own = own.join(found, (F.col("digest") == F.col("content")) & F.col("document.doc_id").eqNullSafe(F.col("doc_id")))
+    once = own.where("repeats = 1").unionByName(own.where("repeats > 1").dropDuplicates(["digest"]))
+    return once.select("document.*").unionByName(docs.where(~worded))
