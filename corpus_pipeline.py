@@ -8,6 +8,8 @@ latest; an empty table passes through every stage.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,20 +21,26 @@ from biblioflow.llm.packing import pack_documents
 from biblioflow.llm.quality import fit_quality, score_quality
 
 
+def kept_by(docs: DataFrame, judge: Callable[[DataFrame], DataFrame], condition: str) -> DataFrame:
+    """The rows of ``docs`` whose text ``judge`` gives columns that meet ``condition``.
+
+    The other columns travel in a struct, so they can have any names.
+    """
+    others = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"])
+    found = judge(docs.select(others.alias("document"), "text")).where(condition)
+    return found.select("document.*", "text").select(*[F.col(f"`{c}`") for c in docs.columns])
+
+
 def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality classifier accepts."""
     model = fit_quality(docs.where(~held_out(F.col("doc_id"))), spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    columns = docs.columns
-    kept = score_quality(docs.select(F.struct(*columns).alias("document"), "text"), model).where("predicted = 1")
-    return kept.select("document.*")
+    return kept_by(docs, lambda texts: score_quality(texts, model), "predicted = 1")
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose language can be told."""
     model = fit_languages(docs.where(~held_out(F.col("doc_id"))), tokenizer_file("byte_bpe_multi_50k.tiktoken"))
-    columns = docs.columns
-    kept = identify_language(docs.select(F.struct(*columns).alias("document"), "text"), model)
-    return kept.where(F.col("lang_pred") != UNDETERMINED).select("document.*")
+    return kept_by(docs, lambda texts: identify_language(texts, model), f"lang_pred != '{UNDETERMINED}'")
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
