@@ -23,7 +23,7 @@ from biblioflow.llm.batches import WordMemo, add_columns, sums_by_text
 from biblioflow.llm.token_ids import words_with_spaces
 
 #: Characters of distinct words whose alignment a worker process keeps.
-KEPT_CHARACTERS = 8_000_000
+KEPT_CHARACTERS = 3_000_000
 #: New words encoded in one go; the libraries' results take far more memory than the words.
 WORDS_AT_ONCE = 20_000
 

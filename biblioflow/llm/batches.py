@@ -76,7 +76,7 @@ class WordMemo(dict):
     are known, the memo starts afresh.
     """
 
-    def __init__(self, limit: int = 1_000_000) -> None:
+    def __init__(self, limit: int = 400_000) -> None:
         super().__init__()
         self.limit, self.fresh = limit, []
 
