@@ -32,31 +32,39 @@ ENDS_PARAGRAPH = {"address", "article", "aside", "blockquote", "div", "dl", "fie
                   "h2", "h3", "h4", "h5", "h6", "header", "hr", "main", "nav", "ol", "p", "pre", "section", "table", "ul"}
 SIBLINGS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
             "th": {"td", "th"}, "option": {"option"}}
-#: Words in an element's class, id or role that mark page furniture.
-FURNITURE = re.compile(r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|gdpr|"
-                       r"masthead|menu|modal|nav|navbar|navigation|newsletter|notices?|pagination|popup|promo\w*|related|"
-                       r"replies|respond|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])", re.I)
+#: Words in an element's class, id or role that name page furniture: by what it says, and by where it stands. Layouts
+#: name the latter too ("has-sidebar"), around the article.
+FURNITURE = [re.compile(r"(?:^|[\s_-])(?<!\bhas[_-])(?<!\bwith[_-])(?<!\bno[_-])(?<!\bwithout[_-])(?:%s)(?:$|[\s_-])" % words, re.I) for words in (
+    r"ads?|advert\w*|comments?|consent|cookies?|disqus|gdpr|modal|newsletter|notices?|popup|promo\w*|related|replies|respond|"
+    r"share|sharing|sponsor\w*|subscribe",
+    r"banner|breadcrumbs?|footer|masthead|menu|nav|navbar|navigation|pagination|sidebar|social|toolbar|widget")]
+_WORD = re.compile(r"\w+")
 
 
 class Node:
     """An element with what its subtree holds."""
 
-    __slots__ = ("tag", "parts", "chars", "link_chars", "tags", "link_tags", "inline", "own_link")
+    __slots__ = ("tag", "parts", "chars", "link_chars", "tags", "link_tags", "words", "titles", "names", "inline", "own_link")
 
-    def __init__(self, tag: str, in_link: bool = False) -> None:
-        self.tag, self.parts = tag, []
-        self.chars = self.link_chars = self.link_tags = 0
-        self.tags = 1
+    def __init__(self, tag: str, in_link: bool = False, names: str = "") -> None:
+        self.tag, self.parts, self.names = tag, [], names
+        self.clear()
         self.inline, self.own_link = tag in INLINE, in_link or tag == "a"
 
+    def clear(self) -> None:
+        """Start counting afresh. Words are those outside of links; titles are h1 and main elements."""
+        self.chars = self.link_chars = self.link_tags = self.words = 0
+        self.tags, self.titles = 1, int(self.tag in ("h1", "main"))
+
 
 class Tree(HTMLParser):
-    """Builds the tree of a page, forgiving missing end tags, without page furniture."""
+    """Builds the tree of a page, forgiving missing end tags, without elements that are never text."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.root = self.body = Node("html")
         self.open = [self.root]
+        self.named: list[Node] = []  # elements with a class, id or role
         self.skipped: list[str] = []  # open elements of a part that is left out
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
@@ -68,13 +76,15 @@ class Tree(HTMLParser):
             self._close("p", {"div", "article", "section", "td", "li", "blockquote", "main", "body"})
         for own in SIBLINGS.get(tag, ()):
             self._close(own, {"ul", "ol", "dl", "table", "select"})
-        if tag in NEVER_TEXT or tag == "header" and not any(n.tag in ("article", "main") for n in self.open) or \
-                tag not in ("html", "body", "article", "main") and any(k in ("class", "id", "role") and v and FURNITURE.search(v) for k, v in attrs):
+        if tag in NEVER_TEXT or tag == "header" and not any(n.tag in ("article", "main") for n in self.open):
             if tag not in VOID:
                 self.skipped.append(tag)
             return
-        node = Node(tag, self.open[-1].own_link)
+        names = "" if tag in ("html", "body", "article", "main") else " ".join(v for k, v in attrs if k in ("class", "id", "role") and v)
+        node = Node(tag, self.open[-1].own_link, names)
         self.open[-1].parts.append(node)
+        if names:
+            self.named.append(node)
         if tag == "body":
             self.body = node
         if tag not in VOID:
@@ -118,19 +128,51 @@ def measure(root: Node) -> list[Node]:
         stack.extend(p for p in node.parts if isinstance(p, Node))
     order.reverse()
     for node in order:
+        node.clear()
         for part in node.parts:
             if isinstance(part, str):
                 n = len(part) - part.count(" ") if part.strip() else 0
                 node.chars += n
-                node.link_chars += n * node.own_link
+                if node.own_link:
+                    node.link_chars += n
+                else:
+                    node.words += len(_WORD.findall(part))
             else:
                 node.chars += part.chars
                 node.link_chars += part.link_chars
                 node.tags += part.tags
                 node.link_tags += part.link_tags + (part.tag == "a")
+                node.words += part.words
+                node.titles += part.titles
     return order
 
 
+def drop_furniture(root: Node, named: list[Node]) -> None:
+    """Take out those of the ``named`` elements below ``root`` that are page furniture.
+
+    An element with most of the page's unlinked text stays if it is named for
+    its place in the layout, or holds the page's title: then it is a wrapper
+    around the article.
+    """
+    for layout, furniture in enumerate(FURNITURE):
+        marked = {id(n) for n in named if furniture.search(n.names)}
+        if not marked:
+            continue
+        measure(root)
+        most = (root.chars - root.link_chars) / 2
+        stack = [root]
+        while stack:
+            node = stack.pop()
+            node.parts = [p for p in node.parts if isinstance(p, str) or id(p) not in marked
+                          or p.chars - p.link_chars > most and (layout or p.titles)]
+            stack.extend(p for p in node.parts if isinstance(p, Node))
+
+
+def lists_links(node: Node) -> bool:
+    """True for menus: several links with less than a word of other text for each; in a paragraph, with none at all."""
+    return node.link_tags > 1 and node.words < (1 if node.tag == "p" else node.link_tags)
+
+
 def density(node: Node, body: Node) -> float:
     """Composite text density: characters per tag, damped where links prevail.
 
@@ -190,7 +232,7 @@ def blocks(node: Node) -> list[str]:
             line.append(" ")
         elif part.inline:
             stack.extend(reversed(part.parts))
-        elif part is node or not (part.link_tags > 1 and part.link_chars > 0.6 * part.chars):
+        elif part is node or not lists_links(part):
             end()
             stack.append(None)
             stack.extend(reversed(part.parts))
@@ -203,6 +245,7 @@ def main_text(html: str | None) -> str:
     tree = Tree()
     tree.feed(html or "")
     tree.close()
+    drop_furniture(tree.root, tree.named)
     return "\n\n".join(blocks(main_node(tree.root, tree.body)))
 
 

@@ -7,6 +7,7 @@ text is the same.
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 from collections.abc import Iterator
 from hashlib import blake2b
@@ -18,40 +19,54 @@ from pyspark.sql import functions as F
 #: A word ends a segment if its length and last letter add up to a multiple of
 #: this, so that the cuts depend on the text near them and survive edits elsewhere.
 CUT = 4
+#: A paragraph ends a section if the first byte of its digest is a multiple of this.
 PARAGRAPHS_PER_SECTION = 8
+_WORD = re.compile(r"\S+\s*|\s+")
 
 
-def _digest(data: bytes, size: int) -> str:
-    return blake2b(data, digest_size=size).hexdigest()
+def _digest(data: bytes) -> bytes:
+    return blake2b(data, digest_size=16).digest()
 
 
 def segments(paragraph: str) -> list[str]:
-    """A paragraph cut behind some of its words, wherever they occur."""
-    words, out, start = paragraph.split(), [], 0
+    """A paragraph cut behind some of its words, wherever they occur. Put together, the segments are the paragraph."""
+    words, out, start = _WORD.findall(paragraph), [], 0
     for end, word in enumerate(words, 1):
-        if (len(word) + ord(word[-1])) % CUT == 0:
-            out.append(" ".join(words[start:end]))
+        bare = word.rstrip()
+        if bare and (len(bare) + ord(bare[-1])) % CUT == 0:
+            out.append("".join(words[start:end]))
             start = end
-    return [*out, " ".join(words[start:])] if start < len(words) else out
+    return [*out, "".join(words[start:])] if start < len(words) else out
 
 
 def fingerprint(text: str) -> str:
     """Root, sections, paragraphs and leaves of a text's tree.
 
-    ``root|section:paragraph.leaf.leaf,paragraph...;section...``: inner nodes
-    have 64 bits and are digests of what lies below them, leaves have 32, and
-    the root of 128 bits covers the whole text.
+    ``root|section:paragraph.leaf.leaf,paragraph...;section...``: each node is
+    the digest of the nodes right below it, and a leaf that of its segment.
+    All digests have 128 bits when the node above is made; of sections and
+    paragraphs 64 bits are written down, and of leaves 32.
     """
-    root = _digest(text.encode("utf-8", "surrogatepass"), 16)
-    paragraphs = []
+    sections: list[bytes] = []
+    written: list[str] = []
+    nodes: list[bytes] = []
+    paragraphs: list[str] = []
+
+    def close() -> None:
+        sections.append(_digest(b"".join(nodes)))
+        written.append(sections[-1].hex()[:16] + ":" + ",".join(paragraphs))
+        nodes.clear()
+        paragraphs.clear()
+
     for line in text.splitlines(keepends=True):
-        leaves = [_digest(s.encode("utf-8", "surrogatepass"), 4) for s in segments(line)]
-        paragraphs.append(".".join([_digest("".join(leaves).encode(), 8), *leaves]))
-    sections = []
-    for i in range(0, len(paragraphs), PARAGRAPHS_PER_SECTION):
-        own = paragraphs[i:i + PARAGRAPHS_PER_SECTION]
-        sections.append(_digest("".join(p[:16] for p in own).encode(), 8) + ":" + ",".join(own))
-    return root + "|" + ";".join(sections)
+        leaves = [_digest(s.encode("utf-8", "surrogatepass")) for s in segments(line)]
+        nodes.append(_digest(b"".join(leaves)))
+        paragraphs.append(".".join([nodes[-1].hex()[:16], *(leaf.hex()[:8] for leaf in leaves)]))
+        if nodes[-1][0] % PARAGRAPHS_PER_SECTION == 0:
+            close()
+    if nodes:
+        close()
+    return _digest(b"".join(sections)).hex() + "|" + ";".join(written)
 
 
 def _paragraphs(print_: str) -> list[list[str]]:
@@ -63,12 +78,19 @@ def _paragraphs(print_: str) -> list[list[str]]:
 def likeness(a: str, b: str) -> float:
     """Share of leaves that two fingerprints have in common, 0 to 1.
 
-    1 only for equal texts; two empty texts are equal.
+    Compares the trees from the root down and opens only the branches that the
+    other tree lacks. 1 only for equal texts; two empty texts are equal.
     """
     if a[:32] == b[:32]:
         return 1.0
-    x, y = (Counter(leaf for p in _paragraphs(f) for leaf in p[1:]) for f in (a, b))
-    return min(2 * (x & y).total() / max(1, x.total() + y.total()), 1 - 1e-9)
+    same, left, right = 0, [a], [b]
+    # What parts a node from those below it, and these from each other. A node is written with all that lies below.
+    for below, between in ("|;", ":,", ".."):
+        x, y = (Counter(n for node in nodes for n in node.partition(below)[2].split(between) if n) for nodes in (left, right))
+        shared = x & y
+        same += shared.total() if below == "." else sum(node.count(".") * n for node, n in shared.items())
+        left, right = list((x - shared).elements()), list((y - shared).elements())
+    return min(2 * same / max(1, a.count(".") + b.count(".")), 1 - 1e-9)
 
 
 def edited_paragraphs(a: str, b: str) -> list[int]:
@@ -106,7 +128,7 @@ def with_next_text(docs: DataFrame, run, schema: str) -> DataFrame:
     heads = heads.select(F.coalesce(F.lag("range").over(everywhere), last).alias("range"),
                          "head.doc_id", "head.text", F.lit(1).alias("is_head"))
     both = docs.withColumn("is_head", F.lit(0)).unionByName(heads)
-    by_range = both.repartition(max(1, len(edges) + 1), "range")
+    by_range = both.repartitionById(max(1, len(edges) + 1), "range")
     ordered = by_range.sortWithinPartitions("range", "is_head", F.col("doc_id").desc_nulls_last(), F.col("text").desc())
     return ordered.select("doc_id", "text", "is_head").mapInArrow(run, schema)
 

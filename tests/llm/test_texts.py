@@ -2,19 +2,20 @@
 
 from __future__ import annotations
 
+import math
 import os
 import random
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
 from biblioflow.llm.bpe import Codec, encode_and_decode
-from biblioflow.llm.html_text import extract_main_text, main_text
+from biblioflow.llm.html_text import Tree, density, extract_main_text, main_text, measure
 from biblioflow.llm.language import fit_languages, identify_language
-from biblioflow.llm.merkle import edited_paragraphs, fingerprint, fingerprint_edits, likeness
+from biblioflow.llm.merkle import edited_paragraphs, fingerprint, fingerprint_edits, likeness, segments
 from biblioflow.llm.near_text import drop_near_duplicates, group_near_duplicates, text_sketches
 from biblioflow.llm.packing import Places, pack_documents, pack_histogram
 from biblioflow.llm.quality import fit_quality, score_quality
@@ -228,3 +229,65 @@ def test_main_text_of_pages(spark):
     assert main_text(page) == want
     pages = spark.createDataFrame([(1, page, "old"), (2, None, "old"), (3, "", None), (4, "<p>" * 3000, "")], "page_id long, html string, text string")
     assert {r["page_id"]: (r["text"], r["n_chars"]) for r in extract_main_text(pages).collect()} == {1: (want, len(want)), 2: ("", 0), 3: ("", 0), 4: ("", 0)}
+
+
+def test_paragraphs_with_links_stay_and_menus_go():
+    page = """<body><article><h1>Title</h1><p>See <a>the first report</a> and <a>the second report</a>.</p>
+<div>By <a>Someone</a> in <a>Science</a></div><ul><li><a>Home</a></li><li><a>News</a></li></ul>
+<div><a>One</a> | <a>Two</a> | <a>Three</a></div><p>The end.</p></article></body>"""
+    assert main_text(page) == "Title\n\nSee the first report and the second report.\n\nBy Someone in Science\n\nThe end."
+
+
+def test_names_of_layouts_keep_the_article():
+    article = "<h1>Title</h1><p>The article itself has a few words.</p><p>And a second paragraph, longer than the first.</p>"
+    want = "Title\n\nThe article itself has a few words.\n\nAnd a second paragraph, longer than the first."
+    rest = "<div class='sidebar'>Most read today</div><div class='cookie-notice'>We use cookies.</div>"
+    for name in ("content has-sidebar", "no-sidebar", "layout sidebar-right", "page with-menu"):
+        assert main_text(f"<body><div class='{name}'>{article}{rest}</div></body>") == want
+    comments = "<div class='comments'>" + "<p>I liked this article very much indeed.</p>" * 20 + "</div>"
+    assert main_text(f"<body><div class='sidebar-right'>{article}</div>{comments}</body>") == want
+    assert main_text("<body><div class='cookie-notice'>We use cookies.</div></body>") == ""
+
+
+def test_densities_match_counting_each_subtree():
+    tree = Tree()
+    tree.feed("<body><div><p>Some text <a>a link</a></p><p>More <b>bold</b> text</p></div><ul><li><a>x</a></li><li><a>yz</a></li></ul><p></p></body>")
+    tree.close()
+
+    def below(node):
+        return [node] + [n for p in node.parts if not isinstance(p, str) for n in below(p)]
+
+    def letters(nodes):
+        return sum(len(p.replace(" ", "")) for n in nodes for p in n.parts if isinstance(p, str))
+
+    def counted(node):
+        return letters(below(node)), letters(n for n in below(node) if n.own_link), len(below(node)), sum(n.tag == "a" for n in below(node)[1:])
+
+    of_body, link_of_body, *_ = counted(tree.body)
+    for node in measure(tree.root):
+        chars, in_links, tags, links = counted(node)
+        assert (node.chars, node.link_chars, node.tags, node.link_tags) == (chars, in_links, tags, links)
+        want = 0.0
+        if chars:
+            base = math.log(chars * max(1, in_links) / max(1, chars - in_links) + chars * link_of_body / of_body + math.e)
+            want = chars / tags * math.log(max(1, chars * tags / max(1, in_links) / max(1, links)) + 1) / base
+        assert density(node, tree.body) == pytest.approx(want)
+
+
+def test_likeness_matches_comparing_all_leaves():
+    draw = random.Random(3)
+
+    def leaves(text):
+        return Counter(s for line in text.splitlines(keepends=True) for s in segments(line))
+
+    for _ in range(30):
+        lines = [" ".join(draw.choice("red green blue ochre of a".split()) for _ in range(draw.randrange(12))) + "\n" for _ in range(40)]
+        other = list(lines)
+        for _ in range(draw.randrange(6)):
+            other.insert(draw.randrange(40), "a new line\n")
+            del other[draw.randrange(40)]
+        a, b = "".join(lines), "".join(other)
+        x, y = leaves(a), leaves(b)
+        assert "".join(s for line in lines for s in segments(line)) == a
+        assert likeness(fingerprint(a), fingerprint(b)) == pytest.approx(2 * (x & y).total() / (x.total() + y.total()))
+    assert fingerprint("a  b") != fingerprint("a b") and likeness(fingerprint("a\n"), fingerprint("b\n")) == 0
