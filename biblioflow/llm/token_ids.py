@@ -4,12 +4,16 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Callable
+from array import array
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 
 from biblioflow.llm.batches import WordMemo, sums_by_text
 
+#: Strings that the tokenizer holds encoded at a time.
+STRINGS_PER_CALL = 4096
+
 _WORD_END = re.compile(r"(?<=\S)(?=[ \n])")
 
 
@@ -40,21 +44,28 @@ def words_without_spaces(text: str) -> list[str]:
     return text.replace("\n", " ").split(" ")
 
 
-def library_encoder(path: str) -> Callable[[list[str]], list[list[int]]]:
-    """Encode a list of strings with the tokenizer file at ``path``."""
+def library_encoder(path: str) -> Callable[[list[str]], Iterator[list[int]]]:
+    """Encode strings one after the other with the tokenizer file at ``path``."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a process per core
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(path)
     tokenizer.no_padding()
     tokenizer.no_truncation()
-    return lambda texts: [e.ids for e in tokenizer.encode_batch(texts, add_special_tokens=False)]
+
+    def encode(texts: list[str]) -> Iterator[list[int]]:
+        for i in range(0, len(texts), STRINGS_PER_CALL):
+            # Without the places of tokens in their text, which nobody reads here.
+            for encoding in tokenizer.encode_batch_fast(texts[i:i + STRINGS_PER_CALL], add_special_tokens=False):
+                yield encoding.ids
+
+    return encode
 
 
 class TextEncoder:
     """Ids of whole texts: ``encode_words`` sees each new word once."""
 
-    def __init__(self, encode_words: Callable[[list[str]], list[list[int]]],
+    def __init__(self, encode_words: Callable[[list[str]], Iterable[list[int]]],
                  split: Callable[[str], list[str]], limit: int = 1_000_000) -> None:
         self.encode_words, self.split, self.limit = encode_words, split, limit
         self._forget()
@@ -69,11 +80,13 @@ class TextEncoder:
             self._forget()
         numbers, words = self.memo.numbers(self.split(t) if t else [] for t in texts)
         if self.memo.fresh:
-            new = self.encode_words(self.memo.fresh)
+            ids, sizes = array("I"), array("q")
+            for word in self.encode_words(self.memo.fresh):
+                ids.extend(word)
+                sizes.append(len(word))
             self.memo.fresh = []
-            sizes = np.fromiter(map(len, new), np.int64, len(new))
-            self.ids = np.concatenate([self.ids, np.fromiter((i for x in new for i in x), np.uint32, int(sizes.sum()))])
-            self.sizes = np.concatenate([self.sizes, sizes])
+            self.ids = np.concatenate([self.ids, np.frombuffer(ids, np.uint32)])
+            self.sizes = np.concatenate([self.sizes, np.frombuffer(sizes, np.int64)])
             self.starts = np.cumsum(self.sizes) - self.sizes
         if not len(numbers):
             return np.empty(0, np.uint32), words
