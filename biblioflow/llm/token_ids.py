@@ -15,6 +15,9 @@ from biblioflow.llm.batches import WordMemo, sums_by_text
 STRINGS_PER_CALL = 4096
 
 _WORD_END = re.compile(r"(?<=\S)(?=[ \n])")
+#: ASCII punctuation from a letter or digit up to white space, without the signs of special tokens.
+#: The pattern starts with the sign, which is quick to search for.
+_MARKS_BEHIND_WORD = re.compile(r"([!-/:;=?@\[-^`{}~])(?<=[^\W_].)([!-/:;=?@\[-^`{}~]*)(?=\s|$)")
 
 
 def words_with_spaces(text: str) -> list[str]:
@@ -44,6 +47,15 @@ def words_without_spaces(text: str) -> list[str]:
     return text.replace("\n", " ").split(" ")
 
 
+def words_and_marks(text: str) -> list[str]:
+    """``words_without_spaces`` with the punctuation behind a word on its own.
+
+    For tokenizers that also cut between letters or digits and other signs.
+    Words then repeat more often.
+    """
+    return words_without_spaces(_MARKS_BEHIND_WORD.sub(r" \1\2", text))
+
+
 def library_encoder(path: str) -> Callable[[list[str]], Iterator[list[int]]]:
     """Encode strings one after the other with the tokenizer file at ``path``."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a process per core

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from biblioflow.llm.token_ids import TextEncoder, library_encoder, words_without_spaces
+from biblioflow.llm.token_ids import TextEncoder, library_encoder, words_and_marks
 from biblioflow.session import new_table_path
 
 #: A block closes with the document that fills it, so memory stays bounded.
@@ -117,7 +117,7 @@ def write_token_shards(docs: DataFrame, tokenizer: str, end_id: int = 2, levels:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
-        encoder = TextEncoder(library_encoder(tokenizer), words_without_spaces)
+        encoder = TextEncoder(library_encoder(tokenizer), words_and_marks)
         shard, blocks = TaskContext.get().partitionId(), 0
         doc_ids, sizes, held = [], [], []
 

@@ -19,6 +19,7 @@ from biblioflow.llm.merkle import edited_paragraphs, fingerprint, fingerprint_ed
 from biblioflow.llm.near_text import drop_near_duplicates, group_near_duplicates, text_sketches
 from biblioflow.llm.packing import Places, pack_documents, pack_histogram
 from biblioflow.llm.quality import fit_quality, score_quality
+from biblioflow.llm.token_ids import TextEncoder, library_encoder, words_and_marks
 from biblioflow.llm.wavelet import WaveletMatrix, read_token_shards, write_token_shards
 
 FILES = os.environ["TOKENIZER_DIR"]
@@ -105,6 +106,17 @@ def test_wavelet_matrix_answers():
         assert [matrix.select(value, k) for k in range(len(places) + 1)] == [*places, -1]
 
 
+def test_words_without_their_punctuation_give_the_same_ids():
+    draw = random.Random(5)
+    signs = ["a", "É", "e", "\u0301", "Σ", "7", "½", ".", ",", "...", "'", "'s", "_", "-", "$$$", "!", "<|endoftext|>", " ", " ", "\n", "\u00a0", "東"]
+    texts = ["".join(draw.choice(signs) for _ in range(draw.randrange(30))) for _ in range(5000)]
+    ids, sizes = TextEncoder(library_encoder(f"{FILES}/word_bpe_49k.json"), words_and_marks).encode(texts)
+    got = np.split(ids, np.cumsum(sizes)[:-1])
+    library = Tokenizer.from_file(f"{FILES}/word_bpe_49k.json")
+    want = [e.ids for e in library.encode_batch(texts, add_special_tokens=False)]
+    assert [g.tolist() for g in got] == want
+
+
 def test_token_shards_round_trip(spark, odd):
     rows = read_token_shards(spark, write_token_shards(odd, f"{FILES}/word_bpe_49k.json")).orderBy("start").collect()
     assert [r["doc_id"] for r in rows] == [None, 1, 2, 3, 4, 5, 5, 7, 8]
