@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import math
 from bisect import bisect_left
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -31,8 +31,10 @@ SHINGLES_PER_SKETCH = 4
 #: Two texts with similarity 0.8 and at most this many shingles between them are
 #: equal or differ by one shingle that only one of them has.
 FEW_SHINGLES = 9
-#: Texts of a bucket that meet in one task at a time.
+#: Texts of a bucket whose shingles meet in one task at a time.
 BLOCK = 200
+#: The same for parity maps, which are much smaller.
+MAP_BLOCK = 2000
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -114,6 +116,54 @@ def aligned_similarity(a: np.ndarray, b: np.ndarray, least: float = SIMILARITY)
     return matched / (len(a) + len(b) - matched)
 
 
+def parity_map(shingles: np.ndarray) -> bytes:
+    """For each slot, whether an odd number of shingles falls into it; 2 to 4 slots a shingle.
+
+    A shingle that only one of two texts has changes one slot, so two maps
+    never differ in more slots than the texts differ in shingles.
+    """
+    slots = 1 << max(8, (2 * len(shingles) - 1).bit_length())
+    slot = ((shingles >> np.uint64(32)) & np.uint64(slots - 1)).astype(np.int64)
+    return np.packbits((np.bincount(slot, minlength=slots) & 1).astype(np.uint8), bitorder="little").tobytes()
+
+
+def folded(parity: np.ndarray, width: int) -> np.ndarray:
+    """``parity`` as the map of the same text with fewer slots."""
+    while len(parity) > width:
+        parity = parity[:len(parity) // 2] ^ parity[len(parity) // 2:]
+    return parity
+
+
+def closest_partners(own: np.ndarray, side: np.ndarray, sizes: np.ndarray, maps: list[np.ndarray], least: float) -> np.ndarray:
+    """For each text the place of the closest one that may be similar to it, or -1.
+
+    Only texts of different classes (``own``) and sides count; those of side 2
+    all meet. ``sizes`` are shingle counts in rising order. Texts of a
+    similarity of ``least`` or more always pass, as their maps can't differ by
+    more than their shingles.
+    """
+    apart_share = (1 - least) / (1 + least)
+    ends = np.searchsorted(sizes, sizes / least * (1 + 1e-9), "right")
+    widths = np.array([len(m) for m in maps])
+    best, partner = np.full(len(maps), np.inf), np.full(len(maps), -1)
+    for width in np.unique(widths):
+        low, high = np.searchsorted(widths, [width, width + 1])
+        stack = np.stack([folded(m, width) for m in maps[low:ends[high - 1]]])
+        for i in range(low, high):
+            others = slice(i + 1, ends[i])
+            fits = (own[others] != own[i]) & ((side[i] == 2) | (side[others] != side[i]))
+            j = np.flatnonzero(fits) + i + 1
+            apart = np.bitwise_count(stack[j - low] ^ stack[i - low]).sum(axis=1)
+            near = apart <= apart_share * (sizes[i] + sizes[j]) + 1e-9
+            j, apart = j[near], apart[near]
+            if len(j):
+                if apart.min() < best[i]:
+                    best[i], partner[i] = apart.min(), j[apart.argmin()]
+                closer = apart < best[j]
+                best[j[closer]], partner[j[closer]] = apart[closer], i
+    return partner
+
+
 class Shingler:
     """Shingles of whole texts; words are compared in lower case."""
 
@@ -145,14 +195,15 @@ def text_sketches(texts: DataFrame) -> DataFrame:
 
 
 def text_shingles(texts: DataFrame) -> DataFrame:
-    """(content, shingles) for ``texts`` (content, text)."""
+    """(content, shingles, parity, size) for ``texts`` (content, text)."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingler = Shingler()
         for batch in batches:
-            data = [s.tobytes() for s in shingler(batch.column(1).to_pylist())]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(data, pa.binary())], names=["content", "shingles"])
+            data = [(s.tobytes(), parity_map(s), len(s)) for s in shingler(batch.column(1).to_pylist())]
+            made = [pa.array([x[i] for x in data], kind) for i, kind in enumerate((pa.binary(), pa.binary(), pa.int32()))]
+            yield pa.RecordBatch.from_arrays([batch.column(0), *made], names=["content", "shingles", "parity", "size"])
 
-    return texts.mapInArrow(run, "content string, shingles binary")
+    return texts.mapInArrow(run, "content string, shingles binary, parity binary, size int")
 
 
 def similar_pairs(pairs: DataFrame, shingles: DataFrame, least: float) -> DataFrame:
@@ -197,19 +248,8 @@ def class_links(classes: list[str], shingles: list[np.ndarray], first: np.ndarra
     return links
 
 
-def compare_blocks(rows: DataFrame, least: float) -> DataFrame:
-    """Links (class_a, class_b) of ``rows`` (meeting, side, component, shingles), sorted by meeting.
-
-    Side 0 meets side 1, and side 2 meets itself.
-    """
-    def meet(held: list[pa.RecordBatch]) -> pa.RecordBatch:
-        table = pa.Table.from_batches(held)
-        side = table["side"].to_numpy()
-        shingles = [np.frombuffer(s.as_py(), np.uint64) for s in table["shingles"]]
-        first, second = np.flatnonzero(side != 1), np.flatnonzero(side != 0)
-        links = class_links(table["component"].to_pylist(), shingles, first, second, least) if len(first) and len(second) else []
-        return pa.RecordBatch.from_arrays([pa.array([x[i] for x in links], pa.string()) for i in (0, 1)], names=["class_a", "class_b"])
-
+def each_meeting(rows: DataFrame, meet: Callable[[pa.Table], pa.RecordBatch], schema: str) -> DataFrame:
+    """What ``meet`` returns for the rows of each meeting; ``rows`` are sorted by it, their first column."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
         for batch in batches:
@@ -217,13 +257,49 @@ def compare_blocks(rows: DataFrame, least: float) -> DataFrame:
             cuts = [0, *(np.flatnonzero(keys[1:] != keys[:-1]) + 1).tolist(), len(keys)]
             for start, end in zip(cuts, cuts[1:]):
                 if held and held[0].column(0)[0].as_py() != keys[start]:
-                    yield meet(held)
+                    yield meet(pa.Table.from_batches(held))
                     held = []
                 held.append(batch.slice(start, end - start))
         if held:
-            yield meet(held)
+            yield meet(pa.Table.from_batches(held))
+
+    return rows.mapInArrow(run, schema)
+
 
-    return rows.mapInArrow(run, "class_a string, class_b string").distinct()
+def compare_blocks(placed: DataFrame, shingles: DataFrame, least: float) -> DataFrame:
+    """Links (class_a, class_b) between all similar texts that share an open bucket."""
+    def meet(table: pa.Table) -> pa.RecordBatch:
+        side = table["side"].to_numpy()
+        own = [np.frombuffer(s.as_py(), np.uint64) for s in table["shingles"]]
+        first, second = np.flatnonzero(side != 1), np.flatnonzero(side != 0)
+        links = class_links(table["component"].to_pylist(), own, first, second, least) if len(first) and len(second) else []
+        return pa.RecordBatch.from_arrays([pa.array([x[i] for x in links], pa.string()) for i in (0, 1)], names=["class_a", "class_b"])
+
+    rows = block_rows(placed, shingles.select("content", "shingles"), BLOCK).drop("code", "content")
+    return each_meeting(rows, meet, "class_a string, class_b string").distinct()
+
+
+def possible_partners(placed: DataFrame, shingles: DataFrame, least: float) -> DataFrame:
+    """The closest text of another class for each text of an open bucket that may have a similar one there.
+
+    Returns code, a, b, class_a, class_b, where ``a`` is the text. A text that
+    is missing here for a code has no similar text of another class in that
+    bucket.
+    """
+    names = ["code", "a", "b", "class_a", "class_b"]
+
+    def meet(table: pa.Table) -> pa.RecordBatch:
+        table = table.sort_by("size")
+        own = table["component"].combine_chunks().dictionary_encode().indices.to_numpy()
+        maps = [np.frombuffer(m.as_py(), np.uint64) for m in table["parity"]]
+        partner = closest_partners(own, table["side"].to_numpy(), table["size"].to_numpy(), maps, least)
+        a = table.take(np.flatnonzero(partner >= 0))
+        b = table.take(partner[partner >= 0])
+        found = [a["code"], a["content"], b["content"], a["component"], b["component"]]
+        return pa.RecordBatch.from_arrays([c.combine_chunks() for c in found], names=names)
+
+    rows = block_rows(placed, shingles.select("content", "parity", "size"), MAP_BLOCK)
+    return each_meeting(rows, meet, "code long, a string, b string, class_a string, class_b string")
 
 
 def open_buckets(members: DataFrame, component: DataFrame) -> DataFrame:
@@ -239,8 +315,16 @@ def open_buckets(members: DataFrame, component: DataFrame) -> DataFrame:
     return placed.join(buckets, "code")
 
 
+def ordered_pairs(pairs: DataFrame) -> DataFrame:
+    """Distinct ``pairs`` (a, b, class_a, class_b), whichever text comes first."""
+    ends = [F.struct(F.col(c).alias("content"), F.col(k).alias("component")) for c, k in (("a", "class_a"), ("b", "class_b"))]
+    pairs = pairs.select(F.least(*ends).alias("x"), F.greatest(*ends).alias("y")).distinct()
+    return pairs.select(F.col("x.content").alias("a"), F.col("y.content").alias("b"),
+                        F.col("x.component").alias("class_a"), F.col("y.component").alias("class_b"))
+
+
 def hub_pairs(placed: DataFrame) -> DataFrame:
-    """Pairs (a, b, class_a, class_b) of each open bucket's hub and its texts of other classes.
+    """Pairs (a, b, class_a, class_b) of each text and the hub of its largest open bucket.
 
     The hub is the text that shares its codes with the most texts, as the
     original of many copies does. Once the bucket has a class of several
@@ -248,40 +332,46 @@ def hub_pairs(placed: DataFrame) -> DataFrame:
     """
     free = placed.where("main.n = 1 or component != main.component")
     hubs = free.groupBy("code").agg(F.max(F.struct("weight", "content", "component")).alias("hub"))
-    pairs = placed.join(hubs, "code").where("component != hub.component")
-    ends = [F.struct(c, k) for c, k in (("content", "component"), ("hub.content", "hub.component"))]
-    pairs = pairs.select(F.least(*ends).alias("x"), F.greatest(*ends).alias("y"))
-    return pairs.select(F.col("x.content").alias("a"), F.col("y.content").alias("b"),
-                        F.col("x.component").alias("class_a"), F.col("y.component").alias("class_b")).distinct()
+    largest = placed.groupBy("content", "component").agg(F.max(F.struct(F.col("main.n") + F.col("others"), "code")).alias("bucket"))
+    pairs = largest.select("content", "component", "bucket.code").join(hubs, "code").where("component != hub.component")
+    return ordered_pairs(pairs.select(F.col("content").alias("a"), F.col("hub.content").alias("b"),
+                                      F.col("component").alias("class_a"), F.col("hub.component").alias("class_b")))
 
 
-def block_rows(placed: DataFrame, shingles: DataFrame) -> DataFrame:
-    """Rows for ``compare_blocks`` in which all texts of an open bucket meet that may differ in class.
+def block_rows(placed: DataFrame, data: DataFrame, block: int) -> DataFrame:
+    """Rows in which all texts of an open bucket meet that may differ in class, sorted by meeting.
 
-    The largest class is in blocks of its own, which only meet the others'
-    blocks, so the work grows with the pairs that are still open.
+    Returns meeting, side, code, component, content and the columns of
+    ``data``. Side 0 meets side 1, and side 2 meets itself. The largest class
+    is in blocks of its own, which only meet the others' blocks, so the work
+    grows with the pairs that are still open.
     """
-    others, main = F.ceil(F.col("others") / BLOCK).cast("int"), F.ceil(F.col("main.n") / BLOCK).cast("int")
+    others, main = F.ceil(F.col("others") / block).cast("int"), F.ceil(F.col("main.n") / block).cast("int")
     inside = F.col("component") == F.col("main.component")
     own = F.when(inside, others + F.pmod(F.xxhash64("content"), main)).otherwise(F.pmod(F.xxhash64("content"), others)).cast("int")
     met = F.explode(F.sequence(F.lit(0), F.when(inside, others).otherwise(others + main) - 1))
     rows = placed.select("code", "content", "component", own.alias("own"), met.alias("other"))
     side = F.when(F.col("own") == F.col("other"), 2).otherwise((F.col("own") > F.col("other")).cast("int"))
     meeting = F.xxhash64("code", F.least("own", "other"), F.greatest("own", "other"))
-    rows = rows.select(meeting.alias("meeting"), side.alias("side"), "component", "content").join(shingles, "content").drop("content")
+    rows = rows.select(meeting.alias("meeting"), side.alias("side"), "code", "component", "content").join(data, "content")
     parts = int(placed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rows = rows.select("meeting", *[c for c in rows.columns if c != "meeting"])
     return rows.repartition(parts, "meeting").sortWithinPartitions("meeting")
 
 
 def content_links(texts: DataFrame, least: float) -> DataFrame:
     """(content, component) of the texts that have a near duplicate.
 
-    Texts with a common code meet in a bucket. First its texts are compared
-    with one of them, the hub, and linked texts count as one class, which
-    settles most of a large group without its pairs. This is repeated while it
-    finds links and some bucket has many texts outside its largest class. Then
-    all texts that share a bucket and are still in different classes are
-    compared, block by block.
+    Texts with a common code meet in a bucket; linked texts count as one class.
+
+    1. Each text is compared with the hub of its largest bucket, which settles
+       most of a large group without its pairs. This is repeated while it finds
+       links and some bucket has many texts outside its largest class.
+    2. Small maps of the shingles tell which texts of a bucket can't be similar
+       to any other class there; these leave it. The others are compared with
+       the closest text of another class, until that links few of them.
+    3. All texts that are still in a bucket with other classes are compared,
+       block by block.
     """
     sketches = written(text_sketches(texts).groupBy("content").agg(F.first("codes").alias("codes")), "sketches")
     rows = sketches.select("content", F.explode("codes").alias("code"))
@@ -290,8 +380,7 @@ def content_links(texts: DataFrame, least: float) -> DataFrame:
     weights = members.groupBy("content").agg(F.sum("n").alias("weight"))
     members = written(members.drop("n").join(weights, "content"), "members")
     involved = weights.select("content")
-    shingles = written(text_shingles(texts.join(involved, "content", "left_semi")).groupBy("content")
-                       .agg(F.first("shingles").alias("shingles")), "shingles")
+    shingles = written(text_shingles(texts.join(involved, "content", "left_semi")).dropDuplicates(["content"]), "shingles")
     component = involved.withColumn("component", F.col("content"))
     placed = written(open_buckets(members, component), "open-buckets")
     while True:
@@ -300,9 +389,20 @@ def content_links(texts: DataFrame, least: float) -> DataFrame:
             break
         component = written(united_classes(component, found), "classes")
         placed = written(open_buckets(members, component), "open-buckets")
-        if placed.where(F.col("others") > BLOCK).isEmpty():
+        if placed.where(F.col("others") > MAP_BLOCK).isEmpty():
+            break
+    while True:
+        partners = written(possible_partners(placed, shingles, least), "partners")
+        found = written(similar_pairs(ordered_pairs(partners.drop("code")), shingles, least), "links")
+        if not found.isEmpty():
+            component = written(united_classes(component, found), "classes")
+        still = partners.select("code", F.col("a").alias("content")).distinct()
+        members = members.join(still, ["code", "content"], "left_semi")
+        placed = written(open_buckets(members, component), "open-buckets")
+        members = placed.select("code", "content", "weight")
+        if found.count() * 100 <= partners.count():
             break
-    return united_classes(component, written(compare_blocks(block_rows(placed, shingles), least), "links"))
+    return united_classes(component, written(compare_blocks(placed, shingles, least), "links"))
 
 
 def group_near_duplicates(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:

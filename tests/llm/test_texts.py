@@ -16,7 +16,7 @@ from biblioflow.llm.bpe import Codec, encode_and_decode
 from biblioflow.llm.html_text import Tree, density, extract_main_text, main_text, measure
 from biblioflow.llm.language import fit_languages, identify_language
 from biblioflow.llm.merkle import edited_paragraphs, fingerprint, fingerprint_edits, likeness, segments
-from biblioflow.llm.near_text import drop_near_duplicates, group_near_duplicates, text_sketches
+from biblioflow.llm.near_text import closest_partners, drop_near_duplicates, group_near_duplicates, parity_map, text_sketches
 from biblioflow.llm.packing import Places, pack_documents, pack_histogram
 from biblioflow.llm.quality import fit_quality, score_quality
 from biblioflow.llm.token_ids import TextEncoder, library_encoder, words_and_marks
@@ -192,6 +192,28 @@ def test_short_texts_with_one_more_word_always_meet(spark):
     assert all(codes[str(i)] & codes[f"{i} more"] for i in range(len(texts)))
 
 
+def test_no_similar_text_is_without_a_possible_partner():
+    # Made-up shingle sets of 1 to 600 shingles, each with copies that lack or add some.
+    r = np.random.default_rng(5)
+    sets = []
+    for n in [1, 2, 5, 60, 110, 128, 140, 600] * 3:
+        base = r.integers(0, 1 << 63, n).astype(np.uint64)
+        for share in (0, 0.05, 0.1, 0.19, 0.4):
+            sets.append(np.concatenate([base[int(n * share / 2):], r.integers(0, 1 << 63, int(n * share / 2)).astype(np.uint64)]))
+            sets.append(base[int(n * share):])
+    sets.sort(key=len)
+    sizes, own = np.array([len(s) for s in sets]), np.arange(len(sets)) % 7
+    maps = [np.frombuffer(parity_map(s), np.uint64) for s in sets]
+    for side in (np.full(len(sets), 2), np.arange(len(sets)) % 2):
+        found = closest_partners(own, side, sizes, maps, 0.8)
+        for i, a in enumerate(sets):
+            meets = [j for j in range(len(sets)) if own[j] != own[i] and (side[i] == 2 or side[j] != side[i])]
+            common = [len(np.intersect1d(a, sets[j])) for j in meets]
+            if any(c >= 0.8 * (len(a) + sizes[j] - c) for c, j in zip(common, meets)):
+                assert found[i] in meets
+    assert (found == -1).any()
+
+
 def test_every_pair_of_a_bucket_is_compared(spark):
     # Made-up chains: neighbours are similar, the ends are not.
     rows = []
