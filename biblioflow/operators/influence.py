@@ -31,18 +31,28 @@ def citation_rank(references: DataFrame, error: float = 0.001) -> DataFrame:
     steps together add less than e of any work's total, because they repeat the
     first steps with at most e times the units. That bounds the error.
     """
-    links = references.where("cited_doi is not null")
-    degrees = links.groupBy("citing_doi").agg(F.count(F.lit(1)).alias("cites"))
-    links = write_table(links.join(degrees, "citing_doi").repartition("citing_doi"), "citations")
-    nodes = references.select(F.explode(F.array("citing_doi", "cited_doi")).alias("id")).where("id is not null").distinct()
-    arrived, most = [write_table(nodes.withColumn("units", F.lit(1.0)), "rank-step")], 1.0
+    references = write_table(references, "citations")
+    ids = references.select(F.explode(F.array("citing_doi", "cited_doi")).alias("id")).where("id is not null").distinct()
+    # Steps move numbers, which are shorter than DOIs.
+    works = write_table(ids.withColumn("work", F.monotonically_increasing_id()), "numbered-works")
+    citing, cited = works.toDF("citing_doi", "work"), works.toDF("cited_doi", "cited")
+    links = references.join(cited, "cited_doi").join(citing, "citing_doi").select("work", "cited")
+    # Kept by citing work, so that a step moves only units, never the links.
+    parts = int(references.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    links = (links.repartition(parts, "work").groupBy("work").agg(F.collect_list("cited").alias("cites"))
+             .sortWithinPartitions("work").persist())
+    links.count()  # Spark knows how a kept table is partitioned only once it is computed.
+    arrived, most = [write_table(works.select("work", F.lit(1.0).alias("units")), "rank-step")], 1.0
     while most is not None and most > error / 3:
-        moved = (links.join(arrived[-1], F.col("citing_doi") == F.col("id"))
-                 .groupBy(F.col("cited_doi").alias("id")).agg(F.sum(DAMPING * F.col("units") / F.col("cites")).alias("units")))
+        moved = (links.join(arrived[-1], "work")
+                 .select(F.explode("cites").alias("work"), (DAMPING * F.col("units") / F.size("cites")).alias("units"))
+                 .groupBy("work").agg(F.sum("units").alias("units")))
         seen = Observation()
         arrived.append(write_table(moved.observe(seen, F.max("units").alias("most")), "rank-step"))
         most = seen.get["most"]
-    units = write_table(reduce(DataFrame.unionByName, arrived).groupBy("id").agg(F.sum("units").alias("units")), "rank-units")
+    links.unpersist()
+    units = reduce(DataFrame.unionByName, arrived).groupBy("work").agg(F.sum("units").alias("units"))
+    units = write_table(units.join(works, "work").select("id", "units"), "rank-units")
     total = units.agg(F.sum("units").alias("total"))
     return units.crossJoin(F.broadcast(total)).select("id", (F.col("units") / F.col("total")).alias("rank"))
 
