@@ -35,7 +35,7 @@ from biblioflow.operators.venues import (
     venue_assignment,
     venue_entities,
 )
-from biblioflow.session import shared_folder
+from biblioflow.session import write_table
 
 if TYPE_CHECKING:
     from biblioflow.catalog import Catalog
@@ -138,8 +138,7 @@ def materialised(cat: "Catalog", df: DataFrame) -> DataFrame:
 
     Without it, each branch would re-run the plan that produced ``df``.
     """
-    shared_folder(cat.spark)
-    return df.checkpoint(eager=True)
+    return write_table(df, "query-step")
 
 
 def most_cited_publications(cat: "Catalog") -> DataFrame:

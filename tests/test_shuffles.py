@@ -37,6 +37,12 @@ def cat(spark, scratch):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
 
 
+def test_few_works_are_looked_up_without_shuffling_the_uploads(cat):
+    few = cat.restrict(cat.uploads.pub_rows.select(F.col("id").alias("doi")))
+    for table in few.uploads.frames()[:4]:
+        assert "BroadcastHashJoin" in plan(table) and "SortMergeJoin" not in plan(table)
+
+
 def test_ranking_steps_do_not_move_the_links(spark, cat, monkeypatch):
     steps = []
 
