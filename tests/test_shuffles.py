@@ -43,6 +43,12 @@ def test_few_works_are_looked_up_without_shuffling_the_uploads(cat):
         assert "BroadcastHashJoin" in plan(table) and "SortMergeJoin" not in plan(table)
 
 
+def test_works_of_an_author_are_looked_up_without_shuffling_the_uploads(cat):
+    found = queries.publications_by_author_id(cat, ANN)
+    assert not [line for line in plan(found).splitlines() if "SortMergeJoin" in line and "LeftSemi" in line]
+    assert [r.id for r in found.collect()] == [TITLED]
+
+
 def test_ranking_steps_do_not_move_the_links(spark, cat, monkeypatch):
     steps = []
 
