@@ -125,7 +125,7 @@ def matching_people(cat: "Catalog", text: str) -> DataFrame:
 
 def publications_by_author_name(cat: "Catalog", text: str) -> DataFrame:
     """Records of works with an author whose name contains ``text``; all co-authors listed."""
-    people = matching_people(cat, text).select(F.col("id").alias("orcid"))
+    people = materialised(cat, matching_people(cat, text).select(F.col("id").alias("orcid")))
     keys = (author_entries(cat.uploads.author_blocks)
             .where(F.col("doi").isNotNull())
             .join(people, "orcid", "left_semi")
@@ -224,8 +224,13 @@ def publication_authors(cat: "Catalog", doi: str) -> DataFrame:
 
 
 def people_for(cat: "Catalog", orcids: DataFrame) -> DataFrame:
-    """Person records of the given ORCIDs (column ``orcid``) only."""
-    return cat.people.join(orcids, F.col("id") == F.col("orcid"), "left_semi")
+    """Person records of the given ORCIDs (column ``orcid``) only.
+
+    The ORCIDs are written first: Spark then knows that they are few, and drops
+    everybody else's author entries before it merges them.
+    """
+    wanted = write_table(orcids.select("orcid").distinct(), "orcids")
+    return cat.people_of(wanted)
 
 
 def publishers_of_publications(cat: "Catalog", dois: Iterable[str] | DataFrame) -> DataFrame:

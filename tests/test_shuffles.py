@@ -49,6 +49,12 @@ def test_works_of_an_author_are_looked_up_without_shuffling_the_uploads(cat):
     assert [r.id for r in found.collect()] == [TITLED]
 
 
+def test_entries_of_other_people_are_dropped_before_the_merge(cat):
+    people = queries.matching_people(cat, "ann")
+    assert plan(people).index("Exchange hashpartitioning") < plan(people).index("LeftSemi")
+    assert [r.id for r in people.collect()] == [ANN]
+
+
 def test_ranking_steps_do_not_move_the_links(spark, cat, monkeypatch):
     steps = []
 
