@@ -55,6 +55,13 @@ def test_entries_of_other_people_are_dropped_before_the_merge(cat):
     assert [r.id for r in people.collect()] == [ANN]
 
 
+def test_venues_are_searched_by_identifiers_only_for_works_without_a_title(spark, cat):
+    def titles(doi):
+        return cat.restrict(spark.createDataFrame([(doi,)], "doi string")).title_by_id_set.count()
+
+    assert titles(TITLED) == 0 and titles(UNTITLED) == 1
+
+
 def test_ranking_steps_do_not_move_the_links(spark, cat, monkeypatch):
     steps = []
 
