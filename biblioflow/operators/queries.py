@@ -32,6 +32,7 @@ from biblioflow.operators import loading
 from biblioflow.operators.loading import author_entries, valid_publication_rows
 from biblioflow.operators.venues import (
     fold_venues,
+    resolve_venues,
     venue_assignment,
     venue_entities,
 )
@@ -81,12 +82,17 @@ def publications_in_year(cat: "Catalog", year: int) -> DataFrame:
 
 
 def publications_by_type(cat: "Catalog", type_: str) -> DataFrame:
-    """Publication records of one type (argument trimmed and lower-cased)."""
+    """Publication records of one type (argument trimmed and lower-cased).
+
+    There are only three types, so each holds a large share of the catalog:
+    looking its works up in every upload table would move more rows than
+    merging the tables once does.
+    """
     t = type_.strip().lower()
     if t not in PUBLICATION_TYPES:
         return publication_entities(cat).limit(0)
-    return publication_entities(cat.restrict(_candidates(cat, "type", t))).where(
-        F.col("type") == t)
+    works = cat.publications.where(F.col("type") == t).select(F.col("id").alias("doi"))
+    return publication_entities(cat, works.join(resolve_venues(cat), "doi", "left"))
 
 
 def publications_by_venue_type(cat: "Catalog", venue_type: str) -> DataFrame:
@@ -136,7 +142,8 @@ def publications_by_author_name(cat: "Catalog", text: str) -> DataFrame:
 def materialised(cat: "Catalog", df: DataFrame) -> DataFrame:
     """``df`` written once to the shared folder, for a result used by two branches.
 
-    Without it, each branch would re-run the plan that produced ``df``.
+    Without it, each branch would re-run the plan that produced ``df``, and
+    joins would not know whether it is small enough to broadcast.
     """
     return write_table(df, "query-step")
 

@@ -62,6 +62,12 @@ def test_venues_are_searched_by_identifiers_only_for_works_without_a_title(spark
     assert titles(TITLED) == 0 and titles(UNTITLED) == 1
 
 
+def test_works_of_a_type_are_not_looked_up_one_by_one(cat):
+    found = queries.publications_by_type(cat, "journal-article")
+    assert "LeftSemi" not in plan(found)
+    assert [r.id for r in found.collect()] == [TITLED]
+
+
 def test_ranking_steps_do_not_move_the_links(spark, cat, monkeypatch):
     steps = []
 
