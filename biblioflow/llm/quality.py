@@ -44,28 +44,28 @@ def describe(text: str | None) -> list[float]:
 
 
 def binned(features: np.ndarray, edges: np.ndarray) -> np.ndarray:
-    """A 1 in the bin of each feature, and a constant."""
-    out = np.zeros((len(features), edges.shape[0] * (edges.shape[1] + 1) + 1))
-    out[:, -1] = 1
+    """The numbers of the weights that count for each text: one for the bin of each feature, and a constant."""
+    out = np.full((len(features), len(edges) + 1), edges.size + len(edges), np.int32)
     for i, own in enumerate(edges):
-        out[np.arange(len(features)), i * (edges.shape[1] + 1) + np.searchsorted(own, features[:, i])] = 1
+        out[:, i] = i * (edges.shape[1] + 1) + np.searchsorted(own, features[:, i])
     return out
 
 
-def minimise_risk(positive: np.ndarray, unlabelled: np.ndarray, prior: float, steps: int = 600) -> np.ndarray:
-    """Weights of a logistic model with the least non-negative unbiased risk.
+def minimise_risk(positive: np.ndarray, unlabelled: np.ndarray, prior: float, size: int, steps: int = 600) -> np.ndarray:
+    """The ``size`` weights of a logistic model with the least non-negative unbiased risk, over ``binned`` texts.
 
     The risk on bad texts is that on unlabelled text less the part that good
     texts contribute. Once the estimate falls below 0 the model overfits, and
     a step goes the other way.
     """
-    w, mean, square = np.zeros(positive.shape[1]), 0.0, 0.0
+    w, mean, square = np.zeros(size), 0.0, 0.0
     sigmoid = lambda z: 1 / (1 + np.exp(-np.clip(z, -30, 30)))
+    total = lambda x, of: sum(np.bincount(column, of, size) for column in x.T)
     for step in range(1, steps + 1):
-        good, any_ = sigmoid(positive @ w), sigmoid(unlabelled @ w)
+        good, any_ = sigmoid(w[positive].sum(1)), sigmoid(w[unlabelled].sum(1))
         as_bad = -np.log(1 - any_ + 1e-12).mean() + prior * np.log(1 - good + 1e-12).mean()
-        grad_bad = unlabelled.T @ any_ / len(any_) - prior * positive.T @ good / len(good)
-        grad = -grad_bad if as_bad < 0 else grad_bad - prior * positive.T @ (1 - good) / len(good)
+        grad_bad = total(unlabelled, any_) / len(any_) - prior * total(positive, good) / len(good)
+        grad = -grad_bad if as_bad < 0 else grad_bad - prior * total(positive, 1 - good) / len(good)
         grad = grad + 1e-4 * w
         mean, square = 0.9 * mean + 0.1 * grad, 0.999 * square + 0.001 * grad ** 2
         w -= 0.05 * (mean / (1 - 0.9 ** step)) / (np.sqrt(square / (1 - 0.999 ** step)) + 1e-8)
@@ -95,16 +95,16 @@ def fit_quality(docs: DataFrame, labels: DataFrame, texts: int = 40_000) -> dict
     # About ``texts`` ids, whatever the number of labels.
     good_ids = labels.where((F.col("quality") == 1) & share(known["good"])).select("doc_id", F.lit(True).alias("good"))
     chosen = (docs.withColumn("any", share(docs.count())).join(F.broadcast(good_ids), "doc_id", "left").where("any or good"))
-    rows = with_features(chosen).drop("text").orderBy("doc_id").select("features", "any", "good").collect()
-    features = np.array([r["features"] for r in rows]).reshape(len(rows), len(FEATURES))
-    drawn, good = np.array([r["any"] for r in rows], bool), np.array([bool(r["good"]) for r in rows], bool)
+    rows = with_features(chosen).drop("text").orderBy("doc_id").select("features", "any", F.coalesce("good", F.lit(False)).alias("good")).toArrow()
+    features = rows["features"].combine_chunks().flatten().to_numpy().reshape(-1, len(FEATURES))
+    drawn, good = rows["any"].to_numpy(), rows["good"].to_numpy()
     prior = float(np.clip(known["good"] / known["n"], 0.05, 0.95)) if 0 < known["good"] < known["n"] else DEFAULT_PRIOR
     edges = np.quantile(features[drawn], QUANTILES, axis=0).T if drawn.any() else np.zeros((len(FEATURES), len(QUANTILES)))
     weights = np.zeros(len(FEATURES) * (len(QUANTILES) + 1) + 1)
     weights[-1] = np.log(prior / (1 - prior))
     if good.any() and drawn.any():
         x = binned(features, edges)
-        weights = minimise_risk(x[good], x[drawn], prior)
+        weights = minimise_risk(x[good], x[drawn], prior, len(weights))
     return {"edges": edges, "weights": weights, "prior": prior}
 
 
@@ -117,7 +117,7 @@ def score_quality(docs: DataFrame, model: dict) -> DataFrame:
     def scorer():
         def score(texts: list[str | None]) -> list[pa.Array]:
             x = binned(np.array([describe(t) for t in texts]).reshape(-1, len(FEATURES)), model["edges"])
-            p = 1 / (1 + np.exp(-np.clip(x @ model["weights"], -30, 30)))
+            p = 1 / (1 + np.exp(-np.clip(model["weights"][x].sum(1), -30, 30)))
             return [pa.array(p), pa.array((p >= 0.5).astype(np.int32))]
         return score
 

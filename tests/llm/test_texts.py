@@ -18,7 +18,7 @@ from biblioflow.llm.language import fit_languages, identify_language
 from biblioflow.llm.merkle import edited_paragraphs, fingerprint, fingerprint_edits, likeness, segments
 from biblioflow.llm.near_text import closest_partners, drop_near_duplicates, group_near_duplicates, parity_map, text_sketches
 from biblioflow.llm.packing import Places, pack_documents, pack_histogram
-from biblioflow.llm.quality import fit_quality, score_quality
+from biblioflow.llm.quality import FEATURES, QUANTILES, binned, fit_quality, score_quality
 from biblioflow.llm.token_ids import TextEncoder, library_encoder, words_and_marks
 from biblioflow.llm.wavelet import WaveletMatrix, read_token_shards, write_token_shards
 
@@ -240,6 +240,12 @@ def test_languages_of_unseen_texts(spark, odd):
     assert {x["lang_pred"] for x in identify_language(odd, nothing).collect()} == {"und"}
 
 
+def test_a_text_takes_a_number_a_feature_however_many_bins_there_are():
+    edges = np.tile(np.arange(len(QUANTILES)), (len(FEATURES), 1))
+    numbers = binned(np.full((2, len(FEATURES)), 0.5), edges)
+    assert numbers.shape == (2, len(FEATURES) + 1) and len(np.unique(numbers)) == len(FEATURES) + 1
+
+
 def test_quality_learns_from_good_and_unlabelled(spark, odd):
     # Made-up bad texts: shouted words with marks.
     rows = [(i, prose(i, 80) if i % 5 else prose(i, 80).upper().replace(" ", "!! ")) for i in range(400)]
