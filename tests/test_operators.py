@@ -8,10 +8,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from biblioflow.catalog import Catalog
+from biblioflow.functions.iris import SCHEMA
 from biblioflow.operators import approx, entities, graph, ids, loading, traversal
 from biblioflow.sources.catalog_store import CatalogStore, apply_all_batches, upload_batches
 from biblioflow.sources.tables import read_uploads
-from biblioflow.sources.triple_store import append_triples, read_triples
+from biblioflow.sources.triple_store import append_triples, new_triples, read_triples
 from tests.conftest import data_dir
 
 
@@ -135,6 +136,20 @@ def test_triple_store_never_stores_a_triple_twice(spark, small, scratch):
     assert stored.count() == triples.count() == stored.distinct().count()
 
 
+def test_new_triples_meet_the_stored_ones_once_and_leave_no_checkpoint(spark, scratch, monkeypatch):
+    def triples(*rows):
+        return spark.createDataFrame([(*row, None) for row in rows], "subject string, predicate string, object string, datatype string")
+
+    monkeypatch.setattr(type(spark.range(1)), "checkpoint", None)  # checkpoints aren't compressed
+    path, name, author = f"{scratch}/triples", SCHEMA + "name", SCHEMA + "author"
+    assert append_triples(spark, path, triples(("w", name, "A"), ("w", author, "x")), keep_settled=True) == 2
+    later = triples(("w", name, "B"), ("w", author, "x"), ("w", author, "y"), ("v", name, "B"))
+    plan = new_triples(later, read_triples(spark, path), keep_settled=True)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("LeftAnti") == 1
+    assert append_triples(spark, path, later, keep_settled=True) == 2
+    assert rows(read_triples(spark, path), "subject", "object") == [("v", "B"), ("w", "A"), ("w", "x"), ("w", "y")]
+
+
 def test_catalog_store_resumes_and_ignores_repeats(spark, odd, scratch):
     root = f"{scratch}/store"
     uploads = odd.uploads
