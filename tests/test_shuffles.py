@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from biblioflow.catalog import Catalog
-from biblioflow.operators import influence, queries
+from biblioflow.operators import collaboration, influence, queries
 from biblioflow.sources.tables import TABLE_SCHEMAS, UploadTables
 
 # Made-up works: one with a venue title, one known only by its metadata.
@@ -83,3 +83,12 @@ def test_ranking_steps_do_not_move_the_links(spark, cat, monkeypatch):
     kept = next(n for n, line in enumerate(lines) if "InMemoryTableScan" in line)
     # Above the join with the kept links, only the sum of units per work is shuffled.
     assert len([line for line in lines[:kept] if "Exchange" in line]) == 1
+
+
+def test_pairs_of_authors_are_dealt_over_as_many_tasks_as_they_need(spark, monkeypatch):
+    monkeypatch.setattr(collaboration, "PAIRS_PER_TASK", 2)
+    pairs = collaboration.author_pairs(spark.createDataFrame([(list("jihgfedcba"),)], "authors array<string>"))
+    assert pairs.rdd.getNumPartitions() == 23
+    counts = pairs.groupBy("author_a", "author_b").count()
+    assert plan(counts).count("Exchange") == 2
+    assert counts.where("author_a < author_b and count = 1").count() == 45
