@@ -49,6 +49,12 @@ def test_works_of_an_author_are_looked_up_without_shuffling_the_uploads(cat):
     assert [r.id for r in found.collect()] == [TITLED]
 
 
+def test_works_are_looked_up_by_broadcast_beyond_the_size_spark_would_choose(spark, cat):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "10")
+    found = cat.restrict(cat.uploads.pub_rows.select(F.col("id").alias("doi")))
+    assert all("BroadcastHashJoin" in plan(table) for table in found.uploads.frames()[:4])
+
+
 def test_entries_of_other_people_are_dropped_before_the_merge(cat):
     people = queries.matching_people(cat, "ann")
     assert plan(people).index("Exchange hashpartitioning") < plan(people).index("LeftSemi")
