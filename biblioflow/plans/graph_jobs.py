@@ -21,8 +21,11 @@ def graph_export(spark: SparkSession, root: str) -> DataFrame:
 
 
 def build_triple_store(spark: SparkSession, root: str, base: str = DEFAULT_BASE) -> DataFrame:
-    """The whole catalog as triples; writes the triple set as a table."""
-    return write_table(graph.catalog_to_triples(catalog(spark, root), base), "triples")
+    """The whole catalog as triples; writes the triple set as a table.
+
+    Most of a triple is hexadecimal digits, which Zstandard halves and Spark's default codec leaves as they are.
+    """
+    return write_table(graph.catalog_to_triples(catalog(spark, root), base), "triples", compression="zstd")
 
 
 def publication_iris(spark: SparkSession, root: str, base: str = DEFAULT_BASE) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from biblioflow.catalog import Catalog
 from biblioflow.operators import collaboration, influence, queries
+from biblioflow.plans import graph_jobs
 from biblioflow.sources.tables import TABLE_SCHEMAS, UploadTables
 
 # Made-up works: one with a venue title, one known only by its metadata.
@@ -98,3 +99,9 @@ def test_pairs_of_authors_are_dealt_over_as_many_tasks_as_they_need(spark, monke
     counts = pairs.groupBy("author_a", "author_b").count()
     assert plan(counts).count("Exchange") == 2
     assert counts.where("author_a < author_b and count = 1").count() == 45
+
+
+def test_stored_triples_are_compressed_by_digits(spark, monkeypatch, cat):
+    monkeypatch.setattr(graph_jobs, "catalog", lambda *_: cat)
+    stored = graph_jobs.build_triple_store(spark, "unused")
+    assert stored.inputFiles() and all(".zstd." in f for f in stored.inputFiles())
