@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -86,11 +85,12 @@ class WordMemo(dict):
         return number
 
     def numbers(self, texts: Iterable[list[str]]) -> tuple[np.ndarray, np.ndarray]:
-        """The number of every word of all texts, and each text's word count."""
-        texts = list(texts)
-        sizes = np.fromiter(map(len, texts), np.int64, len(texts))
-        flat = chain.from_iterable(texts)
-        return np.fromiter(map(self.__getitem__, flat), np.int64, int(sizes.sum())), sizes
+        """The number of every word of all texts, and each text's word count.
+
+        Words take far more memory than their numbers, so one text's are held at a time.
+        """
+        found = [np.fromiter(map(self.__getitem__, words), np.int64, len(words)) for words in texts]
+        return np.concatenate([np.empty(0, np.int64), *found]), np.array([len(f) for f in found], np.int64)
 
 
 def sums_by_text(values: np.ndarray, sizes: np.ndarray) -> np.ndarray:

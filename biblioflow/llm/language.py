@@ -26,6 +26,8 @@ LETTERS = regex.compile(r"\p{L}+")
 LONGEST_RUN = 64
 LONGEST_PIECE = 10
 UNDETERMINED = "und"
+#: Texts whose words are held as strings and scores at a time; the words take many times the memory of the texts.
+TEXTS_AT_ONCE = 100
 #: Added to every expected count, so that unseen pieces stay possible.
 SMOOTHING = 0.1
 
@@ -180,7 +182,7 @@ def identify_language(docs: DataFrame, model: dict) -> DataFrame:
         numbers = {p: i for i, p in enumerate(shared.value["pieces"])}
         memo, known = WordMemo(), np.zeros((0, len(languages) + 1))
 
-        def score(texts: list[str | None]) -> list[pa.Array]:
+        def score_few(texts: list[str | None]) -> list[pa.Array]:
             nonlocal memo, known
             if len(memo) >= memo.limit:
                 memo, known = WordMemo(), known[:0]
@@ -205,6 +207,10 @@ def identify_language(docs: DataFrame, model: dict) -> DataFrame:
                 best = [languages[i] if ok else UNDETERMINED for i, ok in zip(top, clear)]
             return [pa.array(best, pa.string()), pa.array(share, pa.float64())]
 
+        def score(texts: list[str | None]) -> list[pa.Array]:
+            parts = [score_few(texts[i:i + TEXTS_AT_ONCE]) for i in range(0, max(1, len(texts)), TEXTS_AT_ONCE)]
+            return [pa.concat_arrays(column) for column in zip(*parts)]
+
         return score
 
     return add_columns(docs, "text", [T.StructField("lang_pred", T.StringType()),

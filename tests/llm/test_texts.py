@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import os
 import random
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
 
@@ -12,6 +13,8 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+from biblioflow.llm import language
+from biblioflow.llm.batches import WordMemo
 from biblioflow.llm.bpe import Codec, encode_and_decode
 from biblioflow.llm.html_text import Tree, density, extract_main_text, main_text, measure
 from biblioflow.llm.language import fit_languages, identify_language
@@ -240,6 +243,31 @@ def test_languages_of_unseen_texts(spark, odd):
     assert {x["lang_pred"] for x in identify_language(odd, nothing).collect()} == {"und"}
 
 
+def test_word_numbers_hold_the_words_of_one_text_at_a_time():
+    memo, text = WordMemo(), prose(3, 2000)
+    want = memo.numbers([text.split()])[0].tolist()
+    tracemalloc.start()
+    numbers, sizes = memo.numbers(text.split() for _ in range(100))
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert numbers.tolist() == want * 100 and sizes.tolist() == [2000] * 100 and most < 5e6
+
+
+def test_language_scores_hold_the_words_of_few_texts_at_a_time(spark, odd, monkeypatch):
+    pieces = [" ", *sorted(set("".join(WORDS)))]
+    model = {"languages": ["de", "en"], "pieces": pieces, "probability": np.full((len(pieces) + 2, 2), 0.01)}
+    monkeypatch.setattr(language, "add_columns", lambda docs, source, fields, compute: compute())
+    score = identify_language(odd, model)
+    texts = [prose(i % 7, 400) for i in range(2000)]
+    score(texts[:7])
+    tracemalloc.start()
+    found, shares = score(texts)
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(found) == len(shares) == len(texts) and most < 20e6
+    assert [len(column) for column in score([])] == [0, 0]
+
+
 def test_a_text_takes_a_number_a_feature_however_many_bins_there_are():
     edges = np.tile(np.arange(len(QUANTILES)), (len(FEATURES), 1))
     numbers = binned(np.full((2, len(FEATURES)), 0.5), edges)
