@@ -13,6 +13,8 @@ from biblioflow.llm.batches import WordMemo, sums_by_text
 
 #: Strings that the tokenizer holds encoded at a time.
 STRINGS_PER_CALL = 4096
+#: Words that are encoded as one string.
+WORDS_PER_STRING = 200
 
 _WORD_END = re.compile(r"(?<=\S)(?=[ \n])")
 #: ASCII punctuation from a letter or digit up to white space, without the signs of special tokens.
@@ -74,6 +76,42 @@ def library_encoder(path: str) -> Callable[[list[str]], Iterator[list[int]]]:
     return encode
 
 
+def word_ends(path: str) -> np.ndarray:
+    """For each id of the tokenizer file at ``path``, whether its token ends a word; all False if none is marked so."""
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_file(path)
+    mark, tokens = tokenizer.model.end_of_word_suffix, tokenizer.get_vocab(with_added_tokens=False)
+    ends = np.zeros(max(tokenizer.get_vocab().values(), default=-1) + 1, bool)
+    if mark:
+        ends[[i for token, i in tokens.items() if token.endswith(mark)]] = True
+    return ends
+
+
+def encode_joined(words: list[str], encode: Callable[[list[str]], Iterator[list[int]]], ends: np.ndarray) -> Iterator[list[int]]:
+    """Ids of each word, from a tokenizer that drops white space and marks the tokens that end a word.
+
+    A call for one short string costs more than its tokens. So words of
+    letters alone are encoded many at a time, with spaces between, and the ids
+    are cut behind the marks. Where a tokenizer cuts such a word itself, there
+    are more marks than words, and these words are encoded one by one.
+    """
+    plain = [w for w in words if w.isalpha()] if ends.any() else []
+    groups = [plain[i:i + WORDS_PER_STRING] for i in range(0, len(plain), WORDS_PER_STRING)]
+
+    def cut() -> Iterator[list[int]]:
+        for group, ids in zip(groups, encode([" ".join(g) for g in groups])):
+            stops = (np.flatnonzero(ends[ids]) + 1).tolist()
+            if len(stops) == len(group) and stops[-1] == len(ids):
+                yield from (ids[a:b] for a, b in zip([0, *stops], stops))
+            else:
+                yield from encode(group)
+
+    joined, single = cut(), encode([w for w in words if not (plain and w.isalpha())])
+    for word in words:
+        yield next(joined if plain and word.isalpha() else single)
+
+
 class TextEncoder:
     """Ids of whole texts: ``encode_words`` sees each new word once."""
 

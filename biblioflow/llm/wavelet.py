@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from biblioflow.llm.token_ids import TextEncoder, library_encoder, words_and_marks
+from biblioflow.llm.token_ids import TextEncoder, encode_joined, library_encoder, word_ends, words_and_marks
 from biblioflow.session import new_table_path
 
 #: A block closes with the document that fills it, so memory stays bounded.
@@ -114,10 +114,13 @@ def write_token_shards(docs: DataFrame, tokenizer: str, end_id: int = 2, levels:
     them ascend by doc_id, null ids first; equal ids follow by text. A null
     text counts as empty. ``levels`` digits must hold every id.
     """
+    ends = word_ends(tokenizer)
+
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
-        encoder = TextEncoder(library_encoder(tokenizer), words_and_marks)
+        encode_strings = library_encoder(tokenizer)
+        encoder = TextEncoder(lambda words: encode_joined(words, encode_strings, ends), words_and_marks)
         shard, blocks = TaskContext.get().partitionId(), 0
         doc_ids, sizes, held = [], [], []
 

@@ -22,7 +22,7 @@ from biblioflow.llm.merkle import edited_paragraphs, fingerprint, fingerprint_ed
 from biblioflow.llm.near_text import closest_partners, drop_near_duplicates, group_near_duplicates, parity_map, text_sketches
 from biblioflow.llm.packing import Places, pack_documents, pack_histogram
 from biblioflow.llm.quality import FEATURES, QUANTILES, binned, fit_quality, score_quality
-from biblioflow.llm.token_ids import TextEncoder, library_encoder, words_and_marks
+from biblioflow.llm.token_ids import TextEncoder, encode_joined, library_encoder, word_ends, words_and_marks
 from biblioflow.llm.wavelet import WaveletMatrix, read_token_shards, write_token_shards
 
 FILES = os.environ["TOKENIZER_DIR"]
@@ -120,6 +120,28 @@ def test_words_without_their_punctuation_give_the_same_ids():
     assert [g.tolist() for g in got] == want
 
 
+def test_words_encoded_together_have_the_ids_of_single_words():
+    draw = random.Random(6)
+    letters = ["the", "ing", "É", "e", "ß", "Σ", "ς", "東", "ا", "ª"]
+    words = ["".join(draw.choice(letters) for _ in range(draw.randrange(1, 6))) for _ in range(3000)]
+    words[::7] = [draw.choice(["", "7", "a-b", "don't", "e\u0301", "<|endoftext|>", "10.0.0.1"]) for _ in words[::7]]
+    encode, calls = library_encoder(f"{FILES}/word_bpe_49k.json"), []
+
+    def counted(strings):
+        calls.append(len(strings))
+        return encode(strings)
+
+    want = list(encode(words))
+    assert list(encode_joined(words, counted, word_ends(f"{FILES}/word_bpe_49k.json"))) == want
+    assert sum(calls) < len(words) / 4
+    # Without marks, or with more marks than words, every word is encoded on its own.
+    words[::500] = ["İİ"] * len(words[::500])  # its lower case has a mark that cuts the word
+    want = list(encode(words))
+    for ends in (word_ends(f"{FILES}/word_bpe_49k.json"), np.zeros(60_000, bool), np.ones(60_000, bool)):
+        assert list(encode_joined(words, encode, ends)) == want
+    assert list(encode_joined([], encode, np.ones(60_000, bool))) == []
+
+
 def test_token_shards_round_trip(spark, odd):
     rows = read_token_shards(spark, write_token_shards(odd, f"{FILES}/word_bpe_49k.json")).orderBy("start").collect()
     assert [r["doc_id"] for r in rows] == [None, 1, 2, 3, 4, 5, 5, 7, 8]
